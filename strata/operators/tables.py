@@ -91,20 +91,22 @@ def fill_table(spark: SparkSession, source: str, transform: Callable[[DataFrame]
 
 # ---------------------------------------------------------------- upserts
 
-BUCKET_COLUMN = "_bucket"
+PART_COLUMN = "_part"
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    """A hash bucket of the key columns: the default layout of keyed tables."""
+    return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
 
 
-def create_keyed_table(spark: SparkSession, name: str, schema, buckets: int) -> None:
-    """An empty table laid out in ``buckets`` partitions by a hash of its key.
+def create_keyed_table(spark: SparkSession, name: str, schema: T.StructType,
+                       part_type: T.DataType = T.IntegerType()) -> None:
+    """An empty table laid out in partitions by a value derived from its key.
 
-    Upserts then rewrite only the buckets a batch touches.
+    Upserts then rewrite only the partitions a batch touches.
     """
-    empty = spark.createDataFrame([], schema).withColumn(BUCKET_COLUMN, F.lit(0).cast("int"))
-    replace_table(empty, name, partition_by=BUCKET_COLUMN)
+    empty = spark.createDataFrame([], schema).withColumn(PART_COLUMN, F.lit(None).cast(part_type))
+    replace_table(empty, name, partition_by=PART_COLUMN)
 
 
 def batch_winners(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -115,31 +117,46 @@ def batch_winners(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]
     """
     tiebreak = [F.col(f"`{f.name}`").desc_nulls_last() for f in batch.schema.fields
                 if not isinstance(f.dataType, T.MapType)]
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order, *tiebreak)
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order, *tiebreak)
     return batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str],
            replaces: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-           order: Sequence[Column], buckets: int) -> None:
-    """Merge ``batch`` into a keyed table in place.
+           order: Sequence[Column] | None, partition: Column) -> None:
+    """Merge ``batch`` into a keyed table in place, in one write.
 
-    Within the batch the first row per key by ``order`` competes.  A new key
-    is inserted; an existing row is replaced when ``replaces(new, old)`` is
+    Within the batch the first row per key by ``order`` competes (``order``
+    None means the batch already has one row per key).  A new key is
+    inserted; an existing row is replaced when ``replaces(new, old)`` is
     true, where ``new(c)`` and ``old(c)`` give the batch's and the stored
-    row's column ``c``.  Only the buckets the batch touches are read and
-    rewritten (through a staging table, with dynamic partition overwrite), so
-    a small batch costs little however large the table is.
+    row's column ``c``.  ``partition`` computes a row's partition from its
+    key columns.  Only the partitions the batch touches are read (the scan is
+    pruned to them) and rewritten (dynamic partition overwrite), so a small
+    batch costs little however large the table is.  Keys match null-safely.
     """
-    table_cols = [c for c in spark.table(name).columns if c != BUCKET_COLUMN]
-    values = [c for c in table_cols if c not in keys]
-    winners = (batch_winners(batch.select(*table_cols), keys, order)
-               .withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-               .withColumn("_present", F.lit(True)))
-    touched = winners.select(BUCKET_COLUMN).distinct()
-    current = (spark.table(name).join(touched, BUCKET_COLUMN, "left_semi")
-               .withColumn("_present", F.lit(True)))
-    joined = current.alias("old").join(winners.alias("new"), [*keys, BUCKET_COLUMN], "full_outer")
+    table_cols = [c for c in spark.table(name).columns if c != PART_COLUMN]
+    rows = batch.select(*table_cols)
+    winners = rows if order is None else batch_winners(rows, keys, order)
+    winners = winners.withColumn(PART_COLUMN, partition).persist()
+    try:
+        # At most one value per table partition: bounded by the layout, not the data.
+        touched = [r[0] for r in winners.select(PART_COLUMN).distinct().collect()]
+        if not touched:
+            return
+        current = spark.table(name).filter(F.col(PART_COLUMN).isin(touched))
+        _merge_into(spark, name, current, winners, keys, table_cols, replaces)
+    finally:
+        winners.unpersist()
+
+
+def _merge_into(spark: SparkSession, name: str, current: DataFrame, winners: DataFrame,
+                keys: Sequence[str], table_cols: Sequence[str], replaces) -> None:
+    cond = F.col(f"old.{PART_COLUMN}") == F.col(f"new.{PART_COLUMN}")
+    for k in keys:
+        cond = cond & F.col(f"old.`{k}`").eqNullSafe(F.col(f"new.`{k}`"))
+    joined = (current.withColumn("_present", F.lit(True)).alias("old")
+              .join(winners.withColumn("_present", F.lit(True)).alias("new"), cond, "full_outer"))
 
     def new(c: str) -> Column:
         return F.col(f"new.`{c}`")
@@ -147,21 +164,21 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]
     def old(c: str) -> Column:
         return F.col(f"old.`{c}`")
 
-    take_new = new("_present").isNotNull() & (old("_present").isNull() | replaces(new, old))
+    has_new = new("_present").isNotNull()
+    take_new = has_new & (old("_present").isNull() | replaces(new, old))
     merged = joined.select(
-        *[F.col(f"`{c}`") if c in keys else F.when(take_new, new(c)).otherwise(old(c)).alias(c)
-          for c in table_cols],
-        F.col(BUCKET_COLUMN))
-    staged = _staging_name(name)
-    replace_table(merged, staged, partition_by=BUCKET_COLUMN)
+        *[F.when(has_new, new(c)).otherwise(old(c)).alias(c) if c in keys
+          else F.when(take_new, new(c)).otherwise(old(c)).alias(c) for c in table_cols],
+        F.when(has_new, new(PART_COLUMN)).otherwise(old(PART_COLUMN)).alias(PART_COLUMN))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        spark.table(staged).write.insertInto(name, overwrite=True)
+        # Dynamic overwrite stages the new partitions and swaps them in at
+        # commit, so the job may read the partitions it replaces.
+        merged.write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.sql(f"DROP TABLE IF EXISTS {staged}")
 
 
 def read_keyed_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name).drop(BUCKET_COLUMN)
+    return spark.table(name).drop(PART_COLUMN)

@@ -16,6 +16,7 @@ from strata.operators import books, customers, fill, orders
 from strata.operators.conform import STAMP_COLUMN, conform_table
 from strata.operators.tables import (
     create_keyed_table,
+    key_bucket,
     read_keyed_table,
     replace_table,
     rewrite_in_place,
@@ -264,10 +265,10 @@ def _merge_files(spark: SparkSession, rows: DataFrame, file_col: str, files: lis
     staged = name.rstrip("`") + "__landed`"
     # Stage the input once, laid out by file, so each step reads one file's partition.
     replace_table(rows, staged, partition_by=file_col)
-    create_keyed_table(spark, name, rows.schema, buckets)
+    create_keyed_table(spark, name, rows.schema)
     for f in files:
         batch = spark.table(staged).filter(F.col(file_col) == F.lit(f)).select(*rows.columns)
-        upsert(spark, name, batch, keys, replaces, order, buckets)
+        upsert(spark, name, batch, keys, replaces, order, key_bucket(keys, buckets))
     spark.sql(f"DROP TABLE IF EXISTS {staged}")
     return read_keyed_table(spark, name)
 
