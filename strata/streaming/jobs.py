@@ -22,7 +22,6 @@ from strata.functions.columns import (
 )
 from strata.operators.conform import STAMP_COLUMN, conform
 from strata.operators.tables import create_keyed_table, key_bucket, read_keyed_table, upsert
-from strata.sources.files import read_json
 from strata.sources.rules import ColumnRule
 from strata.streaming.ingest import landed_schema
 
@@ -52,6 +51,12 @@ def _append_to_table(stream: DataFrame, table: str, checkpoint: str, partition_c
     stream.sparkSession.catalog.refreshTable(table.replace("`", ""))
 
 
+def _refreshed(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed table as this session sees it after a stream's own session rewrote it."""
+    spark.catalog.refreshTable(table.replace("`", ""))
+    return read_keyed_table(spark, table)
+
+
 def _ensure_keyed_table(spark: SparkSession, table: str, schema: T.StructType,
                         part_type: T.DataType = T.IntegerType()) -> None:
     if not spark.catalog.tableExists(table.replace("`", "")):
@@ -119,8 +124,18 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpo
     _ensure_keyed_table(spark, table, out_schema, T.DateType())
     merge = merge_each_batch(table, ["window_start"], _always, _unique_rows,
                              lambda: F.trunc(utc_date_from_timestamp("window_start"), "month"))
-    _run(out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge))
-    return read_keyed_table(spark, table)
+    # With a single stateful operator, late rows are judged against the
+    # watermark of the batch they arrive in rather than the one before it.
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        query = (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                 .foreachBatch(merge).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
+    query.awaitTermination()
+    return _refreshed(spark, table)
 
 
 def stream_daily_book_units(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -139,7 +154,7 @@ def stream_daily_book_units(spark: SparkSession, landing: str, table: str, check
     merge = merge_each_batch(table, ["order_date", "book_id"], _always, _unique_rows,
                              lambda: F.trunc(F.col("order_date"), "month"))
     _run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge))
-    return read_keyed_table(spark, table)
+    return _refreshed(spark, table)
 
 
 def customer_replaces(new, old) -> Column:
@@ -151,18 +166,24 @@ def customer_order() -> list[Column]:
     return [F.col("updated").desc_nulls_last()]
 
 
+CUSTOMER_RECORD_DDL = "customer_id bigint, email string, profile string, updated timestamp, source_file string"
+
+
 def stream_customer_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           buckets: int = 8, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Merge customer export files into the current-customer table, batch by batch."""
-    schema = read_json(spark, landing).schema
-    records = _stream(spark, landing, schema, fmt="json", max_files_per_trigger=max_files_per_trigger)
-    cols = ["customer_id", "email", "profile", "updated", "source_file"]
-    records = records.select(*cols)
+                           buckets: int = 8, max_files_per_trigger: int | None = 1,
+                           schema: str = CUSTOMER_RECORD_DDL) -> DataFrame:
+    """Merge customer export files into the current-customer table, batch by batch.
+
+    The files are read with the declared record layout: a file in which a
+    field happens to be null everywhere still yields that column.
+    """
+    declared = T.StructType.fromDDL(schema)
+    records = _stream(spark, landing, declared, fmt="json", max_files_per_trigger=max_files_per_trigger)
     _ensure_keyed_table(spark, table, records.schema)
     merge = merge_each_batch(table, ["customer_id"], customer_replaces, customer_order,
                              lambda: key_bucket(["customer_id"], buckets))
     _run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
-    return read_keyed_table(spark, table)
+    return _refreshed(spark, table)
 
 
 def stream_conform(spark: SparkSession, landing: str, rules: Sequence[ColumnRule], table: str,
