@@ -22,40 +22,54 @@ _AGGS = {
 }
 
 
-def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                      value: str | Column, out: str, agg: str = "sum",
-                      partitions: int | None = None) -> DataFrame:
-    """Add ``out``: ``agg`` of ``value`` over the key's rows up to and including each row.
+def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       values: Sequence[tuple[str | Column, str, str]],
+                       partitions: int | None = None) -> DataFrame:
+    """Add running aggregates, each ``(value, out, agg)``, in one range-partitioned pass.
 
-    Rows are ordered by ``order`` within the key; ``order`` must make rows
-    unique within a key for the result to be well defined.  Nulls are ignored
-    (a running sum over only nulls is null).
+    ``out`` is ``agg`` ('sum' or 'max') of ``value`` over the key's rows up to
+    and including each row, ordered by ``order`` (which must make rows unique
+    within a key).  Nulls are ignored (a running sum over only nulls is null).
     """
-    if agg not in _AGGS:
-        raise ValueError(f"unsupported running aggregate {agg!r}")
-    agg_fn, combine = _AGGS[agg]
+    for _, _, agg in values:
+        if agg not in _AGGS:
+            raise ValueError(f"unsupported running aggregate {agg!r}")
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k) for k in keys] + [F.col(o) for o in order]
-    v = F.col(value) if isinstance(value, str) else value
+    staged = df
+    for i, (value, _, _) in enumerate(values):
+        staged = staged.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
     shared_root(df.sparkSession)
     # The slice of a row must be the same for both uses below, so the ranged
     # rows are checkpointed once instead of being re-partitioned twice.
-    ranged = (df.withColumn("_v", v).repartitionByRange(n, *sort_cols)
+    ranged = (staged.repartitionByRange(n, *sort_cols)
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
     local_w = (Window.partitionBy("_slice", *keys).orderBy(*[F.col(o) for o in order])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local", agg_fn("_v").over(local_w))
+    carry_w = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged
     # One row per (slice, key): tiny next to the data, even for a hot key.
-    totals = ranged.groupBy("_slice", *keys).agg(agg_fn("_v").alias("_slice_total"))
-    carry_w = (Window.partitionBy(*keys).orderBy("_slice")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carries = totals.withColumn("_carry", agg_fn("_slice_total").over(carry_w)).drop("_slice_total")
+    totals = ranged.groupBy("_slice", *keys).agg(
+        *[_AGGS[agg][0](f"_v{i}").alias(f"_t{i}") for i, (_, _, agg) in enumerate(values)])
+    for i, (_, _, agg) in enumerate(values):
+        local = local.withColumn(f"_l{i}", _AGGS[agg][0](f"_v{i}").over(local_w))
+        totals = totals.withColumn(f"_c{i}", _AGGS[agg][0](f"_t{i}").over(carry_w))
+    carries = totals.select("_slice", *keys, *[f"_c{i}" for i in range(len(values))])
     joined = local.join(carries, ["_slice", *keys], "left")
-    result = (F.when(F.col("_carry").isNull(), F.col("_local"))
-              .when(F.col("_local").isNull(), F.col("_carry"))
-              .otherwise(combine(F.col("_carry"), F.col("_local"))))
-    return joined.withColumn(out, result).drop("_v", "_slice", "_local", "_carry")
+    for i, (_, out, agg) in enumerate(values):
+        carry, here = F.col(f"_c{i}"), F.col(f"_l{i}")
+        joined = joined.withColumn(out, F.when(carry.isNull(), here).when(here.isNull(), carry)
+                                   .otherwise(_AGGS[agg][1](carry, here)))
+    helpers = [c for i in range(len(values)) for c in (f"_v{i}", f"_l{i}", f"_c{i}")]
+    return joined.drop("_slice", *helpers)
+
+
+def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                      value: str | Column, out: str, agg: str = "sum",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``out``: ``agg`` of ``value`` over the key's rows up to and including each row."""
+    return running_aggregates(df, keys, order, [(value, out, agg)], partitions)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,

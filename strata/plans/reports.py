@@ -23,7 +23,7 @@ from strata.operators.books import latest_catalog, parse_export_lines
 from strata.operators.customers import country_key, email_domains, latest_profiles
 from strata.operators.dedupe import first_per_key_by_max, latest_per_key
 from strata.operators.orders import current_orders, order_lines
-from strata.operators.running import running_aggregate
+from strata.operators.running import running_aggregate, running_aggregates
 
 
 def catalog_of(lines: DataFrame) -> DataFrame:
@@ -166,18 +166,22 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
 def book_pair_counts(orders: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent pairs of different books bought in one current order.
 
-    Pairs are formed inside each order's own distinct book set (a book can
-    only pair with books of the same order), counted with a partially
-    combined aggregate, and ranked with a top-k that keeps k rows per task.
+    Each current order's distinct books are sorted and paired inside the
+    order's own row with array functions (a book only pairs with books of
+    the same order), so no join is needed.  Pair counts come from a
+    partially combined aggregate, and the top-k keeps k rows per task.
     """
-    books = (order_lines(current_orders(orders), "order_id")
-             .filter(F.col("book_id").isNotNull())
-             .select("order_id", "book_id").distinct())
-    a = books.alias("a")
-    b = books.alias("b")
-    pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.book_id") < F.col("b.book_id")))
-    counts = pairs.groupBy(F.col("a.book_id").alias("book_a"), F.col("b.book_id").alias("book_b")).agg(
-        F.count(F.lit(1)).alias("orders"))
+    ids = F.array_sort(F.array_distinct(F.filter(F.transform("books", lambda b: b["book_id"]),
+                                                 lambda x: x.isNotNull())))
+    n = F.size("_ids")
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+        lambda i: F.transform(F.sequence(i + 1, F.greatest(n, i + 1)),
+                              lambda j: F.struct(F.element_at("_ids", i).alias("book_a"),
+                                                 F.element_at("_ids", j).alias("book_b")))))
+    sets = current_orders(orders).select(ids.alias("_ids")).filter(F.size("_ids") >= 2)
+    counts = (sets.select(F.explode(pairs).alias("p")).select("p.book_a", "p.book_b")
+              .groupBy("book_a", "book_b").agg(F.count(F.lit(1)).alias("orders")))
     order = [F.col("orders").desc(), F.col("book_a").asc(), F.col("book_b").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -203,9 +207,8 @@ def customer_running_spend(orders: DataFrame) -> DataFrame:
                .filter(F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
                .select("order_id", "customer_id", "order_timestamp",
                        F.coalesce(F.col("total"), F.lit(0)).alias("_spend"), F.lit(1).alias("_one")))
-    spend = running_aggregate(current, ["customer_id"], ["order_timestamp", "order_id"],
-                              "_spend", "running_spend")
-    seq = running_aggregate(spend, ["customer_id"], ["order_timestamp", "order_id"], "_one", "order_seq")
+    seq = running_aggregates(current, ["customer_id"], ["order_timestamp", "order_id"],
+                             [("_spend", "running_spend", "sum"), ("_one", "order_seq", "sum")])
     return seq.select("order_id", "customer_id",
                       epoch_seconds_to_timestamp("order_timestamp").alias("order_time"),
                       F.col("order_seq").cast("int").alias("order_seq"),
