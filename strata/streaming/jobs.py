@@ -26,6 +26,32 @@ from strata.sources.rules import ColumnRule
 from strata.streaming.ingest import landed_schema
 
 WATERMARK_DELAY = "2 days"
+# State that grows with every key ever seen (first-arrival de-duplication)
+# belongs in RocksDB, which keeps it off the JVM heap and spills to disk.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with(spark: SparkSession, settings: dict[str, str], start):
+    """Start a query with session settings that apply to it alone.
+
+    A streaming query copies the session's settings when it starts, so they
+    are restored right after the start.
+    """
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return start()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _state_settings(state_store: str | None) -> dict[str, str]:
+    return {"spark.sql.streaming.stateStore.providerClass": state_store} if state_store else {}
 
 
 def _stream(spark: SparkSession, landing: str, schema: T.StructType, fmt: str = "parquet",
@@ -87,7 +113,8 @@ def _always(new, old) -> Column:
 
 
 def stream_orders_first_arrival(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                                max_files_per_trigger: int | None = 1) -> DataFrame:
+                                max_files_per_trigger: int | None = 1,
+                                state_store: str | None = ROCKSDB_PROVIDER) -> DataFrame:
     """Append each order_id once, from the first file that delivers it.
 
     The set of seen order ids is streaming state kept in the checkpoint, so
@@ -96,12 +123,13 @@ def stream_orders_first_arrival(spark: SparkSession, landing: str, table: str, c
     schema = landed_schema(spark, landing)
     firsts = _stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger) \
         .dropDuplicates(["order_id"])
-    _append_to_table(firsts, table, checkpoint)
+    _start_with(spark, _state_settings(state_store), lambda: _append_to_table(firsts, table, checkpoint))
     return spark.table(table)
 
 
 def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = 1,
+                          state_store: str | None = ROCKSDB_PROVIDER) -> DataFrame:
     """Hourly order counts and revenue, dropping orders that arrive too late.
 
     The watermark trails the latest order time seen by two days; an order is
@@ -126,20 +154,17 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpo
                              lambda: F.trunc(utc_date_from_timestamp("window_start"), "month"))
     # With a single stateful operator, late rows are judged against the
     # watermark of the batch they arrive in rather than the one before it.
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        query = (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                 .foreachBatch(merge).trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(key, previous)
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false", **_state_settings(state_store)}
+    query = _start_with(spark, settings, lambda: (
+        out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(merge).trigger(availableNow=True).start()))
     query.awaitTermination()
     return _refreshed(spark, table)
 
 
 def stream_daily_book_units(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                            max_files_per_trigger: int | None = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = 1,
+                            state_store: str | None = ROCKSDB_PROVIDER) -> DataFrame:
     """Running units and lines per (order day, book) over first deliveries of orders."""
     schema = landed_schema(spark, landing)
     firsts = _stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger) \
@@ -153,7 +178,8 @@ def stream_daily_book_units(spark: SparkSession, landing: str, table: str, check
     _ensure_keyed_table(spark, table, out_schema, T.DateType())
     merge = merge_each_batch(table, ["order_date", "book_id"], _always, _unique_rows,
                              lambda: F.trunc(F.col("order_date"), "month"))
-    _run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge))
+    _start_with(spark, _state_settings(state_store), lambda: _run(
+        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)))
     return _refreshed(spark, table)
 
 
