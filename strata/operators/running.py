@@ -55,8 +55,13 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for i, (_, _, agg) in enumerate(values):
         local = local.withColumn(f"_l{i}", _AGGS[agg][0](f"_v{i}").over(local_w))
         totals = totals.withColumn(f"_c{i}", _AGGS[agg][0](f"_t{i}").over(carry_w))
-    carries = totals.select("_slice", *keys, *[f"_c{i}" for i in range(len(values))])
-    joined = local.join(carries, ["_slice", *keys], "left")
+    carries = totals.select(F.col("_slice").alias("_cs"), *[F.col(k).alias(f"_ck{j}") for j, k in enumerate(keys)],
+                            *[f"_c{i}" for i in range(len(values))])
+    # A null key is a key like any other: it carries its prefix too.
+    cond = F.col("_slice") == F.col("_cs")
+    for j, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_ck{j}"))
+    joined = local.join(carries, cond, "left").drop("_cs", *[f"_ck{j}" for j in range(len(keys))])
     for i, (_, out, agg) in enumerate(values):
         carry, here = F.col(f"_c{i}"), F.col(f"_l{i}")
         joined = joined.withColumn(out, F.when(carry.isNull(), here).when(here.isNull(), carry)

@@ -164,3 +164,11 @@ def explode_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     rule = ColumnRule(None, None, "book_orders", "books", None, None, None, "orders", "line", None,
                       "array_struct", "book_id:STRING,quantity:INT,subtotal:DOUBLE")
     return conform(_t(spark, folder, "book_orders"), [rule])
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_lifetime_value(_t(spark, folder, "book_orders"), _t(spark, folder, "customer_records"))
+
+
+def category_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_monthly_trend(_t(spark, folder, "book_orders"), _t(spark, folder, "book_export_lines"))

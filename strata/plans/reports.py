@@ -324,3 +324,51 @@ def orders_with_customer_country(orders: DataFrame, records: DataFrame, country_
                          F.col("customers.iso_code").alias("iso_code"),
                          F.col("country.country_name").alias("country_name"),
                          F.col("country.continent").alias("continent"))
+
+
+def customer_lifetime_value(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """Per buyer over current orders: orders, spend, first and last order, tenure,
+    and the buyer's position by spend within their country (1 = top spender).
+
+    The position is a running count over buyers range-partitioned by
+    (country, spend), so a country holding most buyers still spreads over
+    many tasks.
+    """
+    current = current_orders(orders).filter(F.col("customer_id").isNotNull())
+    per_buyer = current.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("spend"),
+        F.min("order_timestamp").alias("_first"), F.max("order_timestamp").alias("_last"))
+    with_country = per_buyer.join(buyer_countries(records), "customer_id", "left") \
+        .withColumn("_neg_spend", -F.col("spend"))
+    ranked = running_aggregates(with_country, ["country_key"], ["_neg_spend", "customer_id"],
+                                [(F.lit(1).cast("bigint"), "_pos", "sum")])
+    return ranked.select(
+        "customer_id", "country_key", "orders", "spend",
+        epoch_seconds_to_timestamp("_first").alias("first_order"),
+        epoch_seconds_to_timestamp("_last").alias("last_order"),
+        F.floor((F.col("_last") - F.col("_first")) / 86400).cast("int").alias("tenure_days"),
+        F.col("_pos").cast("int").alias("country_rank"))
+
+
+def category_monthly_trend(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units and revenue of order lines per catalog category and UTC month of order
+    time over current orders, with the previous month's units of the same category
+    and the change.  Unknown books fall in the null category."""
+    current = current_orders(orders).filter(F.col("order_timestamp").isNotNull())
+    per_month_book = (order_lines(current, "order_timestamp")
+                      .groupBy(utc_month_from_epoch("order_timestamp").alias("month"), "book_id")
+                      .agg(F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue")))
+    categories = catalog_of(lines).select("book_id", "category")
+    monthly = (per_month_book.join(categories, "book_id", "left")
+               .groupBy("category", "month")
+               .agg(F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast("bigint").alias("revenue")))
+    # One row per (category, month): the window holds a category's months only.
+    w = Window.partitionBy("category").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_units = F.lag("units").over(w)
+    is_previous = prev_month == F.add_months(F.col("month"), -1)
+    return monthly.select(
+        "category", "month", "units", "revenue",
+        F.when(is_previous, prev_units).alias("prev_units"),
+        F.when(is_previous, F.col("units") - prev_units).alias("units_change"))

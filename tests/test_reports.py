@@ -106,3 +106,28 @@ def test_running_spend_on_odd_rows(spark, data_root):
         for r in rows:
             running += totals[r.order_id]
             assert r.running_spend == running
+
+
+def test_customer_lifetime_value(spark, medium):
+    orders = spark.read.parquet(f"{medium}/book_orders.parquet")
+    records = spark.read.parquet(f"{medium}/customer_records.parquet")
+    out = reports.customer_lifetime_value(orders, records).collect()
+    stats = defaultdict(lambda: [0, 0, None, None])
+    for r in current_orders(orders).filter("customer_id is not null").collect():
+        s = stats[r.customer_id]
+        s[0] += 1
+        s[1] += r.total or 0
+        if r.order_timestamp is not None:
+            s[2] = r.order_timestamp if s[2] is None else min(s[2], r.order_timestamp)
+            s[3] = r.order_timestamp if s[3] is None else max(s[3], r.order_timestamp)
+    assert len(out) == len(stats)
+    by_country = defaultdict(list)
+    for r in out:
+        s = stats[r.customer_id]
+        assert (r.orders, r.spend) == (s[0], s[1])
+        assert r.tenure_days == (None if s[2] is None else (s[3] - s[2]) // 86400)
+        by_country[r.country_key].append(r)
+    for rows in by_country.values():
+        rows.sort(key=lambda r: r.country_rank)
+        assert [r.country_rank for r in rows] == list(range(1, len(rows) + 1))
+        assert [(-r.spend, r.customer_id) for r in rows] == sorted((-r.spend, r.customer_id) for r in rows)

@@ -10,6 +10,7 @@ def test_running_sum_and_max_match_brute_force(spark):
     rows = []
     for i in range(3000):
         key = 1 if i % 3 == 0 else rnd.randint(2, 40)  # key 1 holds a third of the rows
+        key = None if key == 40 else key
         rows.append((key, rnd.randint(0, 500), i, None if i % 17 == 0 else rnd.randint(-5, 50)))
     df = spark.createDataFrame(rows, "k int, t int, id int, v int")
     out = running_aggregate(df, ["k"], ["t", "id"], "v", "s", "sum", partitions=6)
@@ -17,7 +18,7 @@ def test_running_sum_and_max_match_brute_force(spark):
     got = {r.id: (r.s, r.m) for r in out.collect()}
     pdf = pd.DataFrame(rows, columns=["k", "t", "id", "v"]).sort_values(["k", "t", "id"])
     expected = {}
-    for _, g in pdf.groupby("k"):
+    for _, g in pdf.groupby("k", dropna=False):
         s = m = None
         for _, r in g.iterrows():
             if not pd.isna(r.v):
