@@ -51,8 +51,13 @@ def insert_overwrite(df: DataFrame, name: str) -> None:
     Columns are matched by position and cast to the table's types.
     """
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    df.write.insertInto(name, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

@@ -8,7 +8,7 @@ one partial row per task rather than every order line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
@@ -163,25 +163,51 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
     return activity.join(sizes, "cohort_month").select("cohort_month", "months_since", "active", "cohort_size")
 
 
+def _pairs(ids: Column) -> Column:
+    """All (a, b) with a before b in a sorted array, as an array of structs."""
+    n = F.size(ids)
+    return F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+        lambda i: F.transform(F.sequence(i + 1, F.greatest(n, i + 1)),
+                              lambda j: F.struct(F.element_at(ids, i).alias("book_a"),
+                                                 F.element_at(ids, j).alias("book_b")))))
+
+
+def _pair_counts(sets: DataFrame) -> DataFrame:
+    return (sets.filter(F.size("_ids") >= 2).select(F.explode(_pairs(F.col("_ids"))).alias("p"))
+            .select("p.book_a", "p.book_b").groupBy("book_a", "book_b").agg(F.count(F.lit(1)).alias("orders")))
+
+
+PAIR_SEED_BOOKS = 32
+BROADCAST_CANDIDATES_MAX = 200_000
+
+
 def book_pair_counts(orders: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent pairs of different books bought in one current order.
 
-    Each current order's distinct books are sorted and paired inside the
-    order's own row with array functions (a book only pairs with books of
-    the same order), so no join is needed.  Pair counts come from a
-    partially combined aggregate, and the top-k keeps k rows per task.
+    Exact, without pairing every book of every order: pairs among the most
+    frequent books give a lower bound L on the k-th largest pair count, and a
+    pair can reach L only if both of its books are in at least L orders, so
+    only those books are paired.  Pairs are formed inside each order's row
+    with array functions (no self-join) and counted with a partially
+    combined aggregate; the top-k keeps k rows per task.
     """
     ids = F.array_sort(F.array_distinct(F.filter(F.transform("books", lambda b: b["book_id"]),
                                                  lambda x: x.isNotNull())))
-    n = F.size("_ids")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.transform(F.sequence(i + 1, F.greatest(n, i + 1)),
-                              lambda j: F.struct(F.element_at("_ids", i).alias("book_a"),
-                                                 F.element_at("_ids", j).alias("book_b")))))
-    sets = current_orders(orders).select(ids.alias("_ids")).filter(F.size("_ids") >= 2)
-    counts = (sets.select(F.explode(pairs).alias("p")).select("p.book_a", "p.book_b")
-              .groupBy("book_a", "book_b").agg(F.count(F.lit(1)).alias("orders")))
+    sets = (current_orders(orders).select("order_id", ids.alias("_ids"))
+            .filter(F.size("_ids") >= 2).checkpoint(eager=True))
+    freq = sets.select(F.explode("_ids").alias("book_id")).groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
+    seeds = [r.book_id for r in freq.orderBy(F.col("n").desc(), "book_id").limit(PAIR_SEED_BOOKS).collect()]
+    seed_sets = sets.select(F.array_intersect("_ids", F.array(*[F.lit(b) for b in seeds])).alias("_ids"))
+    seed_top = _pair_counts(seed_sets).orderBy(F.col("orders").desc()).limit(k).collect()
+    bound = seed_top[-1].orders if len(seed_top) == k else 1
+    candidates = freq.filter(F.col("n") >= bound).select("book_id")
+    if candidates.count() <= BROADCAST_CANDIDATES_MAX:
+        candidates = F.broadcast(candidates)
+    kept = (sets.select("order_id", F.explode("_ids").alias("book_id"))
+            .join(candidates, "book_id", "left_semi")
+            .groupBy("order_id").agg(F.array_sort(F.collect_list("book_id")).alias("_ids")))
+    counts = _pair_counts(kept)
     order = [F.col("orders").desc(), F.col("book_a").asc(), F.col("book_b").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

@@ -160,7 +160,7 @@ def fill_reference_tables(spark: SparkSession, folder: str, namespace=None) -> D
 def _enrich_inputs(spark: SparkSession, folder: str, ns, want: set[str]) -> None:
     """Store the conformed tables the join rules read, under their rule names."""
     if "customers" in want:
-        _, _ = layers.conform_target(spark, _target(spark, folder, "customers"), ns, AS_OF,
+        layers.conform_target(spark, _target(spark, folder, "customers"), ns, AS_OF,
                                      source=shop.raw_customers(_t(spark, folder, "customer_records"), SEED))
     if "orders" in want:
         layers.conform_target(spark, _target(spark, folder, "orders"), ns, AS_OF, source=_t(spark, folder, "book_orders"))

@@ -131,3 +131,23 @@ def test_customer_lifetime_value(spark, medium):
         rows.sort(key=lambda r: r.country_rank)
         assert [r.country_rank for r in rows] == list(range(1, len(rows) + 1))
         assert [(-r.spend, r.customer_id) for r in rows] == sorted((-r.spend, r.customer_id) for r in rows)
+
+
+def test_book_pairs_pruning_is_exact(spark):
+    import random
+    rnd = random.Random(11)
+    rows = []
+    for oid in range(400):
+        n = rnd.randint(0, 6)
+        books = [(f"B{min(int(rnd.expovariate(0.15)), 60):03d}", 1, 1) for _ in range(n)]
+        rows.append((oid, 1, 1, n, n, books, "f", None))
+    rows.append((999, 1, 1, 1, 1, [(f"R{i:03d}", 1, 1) for i in range(80)] + [("B000", 1, 1)], "f", None))
+    orders = orders_frame(spark, rows).withColumn("landed_at", F.current_timestamp())
+    counts = Counter()
+    for r in rows:
+        ids = sorted({b[0] for b in r[5]})
+        counts.update(combinations(ids, 2))
+    for k in (1, 5, 40):
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:k]
+        got = [tuple(r) for r in reports.book_pair_counts(orders, k).collect()]
+        assert got == [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(ranked)]
