@@ -180,22 +180,44 @@ def _pair_counts(sets: DataFrame) -> DataFrame:
 
 PAIR_SEED_BOOKS = 32
 BROADCAST_CANDIDATES_MAX = 200_000
+PRUNE_PAIRS_ABOVE_BYTES = 1 << 30
 
 
-def book_pair_counts(orders: DataFrame, k: int = 100) -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan, without running it (None if unavailable)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def book_pair_counts(orders: DataFrame, k: int = 100, prune: bool | None = None) -> DataFrame:
     """The k most frequent pairs of different books bought in one current order.
 
-    Exact, without pairing every book of every order: pairs among the most
-    frequent books give a lower bound L on the k-th largest pair count, and a
-    pair can reach L only if both of its books are in at least L orders, so
-    only those books are paired.  Pairs are formed inside each order's row
-    with array functions (no self-join) and counted with a partially
-    combined aggregate; the top-k keeps k rows per task.
+    Pairs are formed inside each order's row with array functions (no
+    self-join) and counted with a partially combined aggregate; the top-k
+    keeps k rows per task.  On large inputs (``prune`` None decides by the
+    input's estimated size) only books that can still make the top k are
+    paired, exactly: pairs among the most frequent books give a lower bound
+    L on the k-th largest pair count, and a pair can reach L only if both of
+    its books are in at least L orders.
     """
     ids = F.array_sort(F.array_distinct(F.filter(F.transform("books", lambda b: b["book_id"]),
                                                  lambda x: x.isNotNull())))
-    sets = (current_orders(orders).select("order_id", ids.alias("_ids"))
-            .filter(F.size("_ids") >= 2).checkpoint(eager=True))
+    sets = current_orders(orders).select("order_id", ids.alias("_ids")).filter(F.size("_ids") >= 2)
+    if prune is None:
+        size = estimated_bytes(orders)
+        prune = size is None or size > PRUNE_PAIRS_ABOVE_BYTES
+    counts = _pruned_pair_counts(sets, k) if prune else _pair_counts(sets)
+    order = [F.col("orders").desc(), F.col("book_a").asc(), F.col("book_b").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "book_a", "book_b", "orders")
+
+
+def _pruned_pair_counts(sets: DataFrame, k: int) -> DataFrame:
+    """Pair counts restricted to books that can reach the k-th largest count."""
+    sets = sets.checkpoint(eager=True)
     freq = sets.select(F.explode("_ids").alias("book_id")).groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
     seeds = [r.book_id for r in freq.orderBy(F.col("n").desc(), "book_id").limit(PAIR_SEED_BOOKS).collect()]
     seed_sets = sets.select(F.array_intersect("_ids", F.array(*[F.lit(b) for b in seeds])).alias("_ids"))
@@ -207,11 +229,7 @@ def book_pair_counts(orders: DataFrame, k: int = 100) -> DataFrame:
     kept = (sets.select("order_id", F.explode("_ids").alias("book_id"))
             .join(candidates, "book_id", "left_semi")
             .groupBy("order_id").agg(F.array_sort(F.collect_list("book_id")).alias("_ids")))
-    counts = _pair_counts(kept)
-    order = [F.col("orders").desc(), F.col("book_a").asc(), F.col("book_b").asc()]
-    top = counts.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "book_a", "book_b", "orders")
+    return _pair_counts(kept)
 
 
 def revenue_rollup_country_category(orders: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
