@@ -78,3 +78,15 @@ def test_utc_date_from_epoch_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == ["1970-01-01", "1970-01-02", "1969-12-31", None]
+
+
+def test_country_pick_sql_function_matches_dataframe_tag(spark):
+    from strata.functions.sql import register_country_pick
+    from strata.operators.customers import tag_iso_code
+    name = register_country_pick(spark, "test")
+    df = spark.range(1, 300).withColumnRenamed("id", "customer_id")
+    df.createOrReplaceTempView("pick_ids")
+    by_sql = {r.customer_id: r.c for r in spark.sql(
+        f"SELECT customer_id, {name}(CAST(customer_id AS STRING)) AS c FROM pick_ids").collect()}
+    by_df = {r.customer_id: r.iso_code for r in tag_iso_code(df).collect()}
+    assert by_sql == by_df

@@ -60,7 +60,7 @@ def test_rewrite_in_place(spark, db):
     replace_table(spark.range(5), name)
     out = rewrite_in_place(spark, name, lambda df: df.withColumn("id", F.col("id") * 10))
     assert sorted(r.id for r in out.collect()) == [0, 10, 20, 30, 40]
-    assert [t.name for t in spark.catalog.listTables(db)] == ["w"]
+    assert [t.name for t in spark.catalog.listTables(db) if not t.isTemporary] == ["w"]
 
 
 def test_upsert_rules_and_replay(spark, db):
