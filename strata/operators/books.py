@@ -35,7 +35,7 @@ def clean_field(field: Column) -> Column:
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of every export with its fields and verdict.
+    """Every data line of every export with its fields and whether it is a valid book.
 
     Header lines (line 1 of each file) and lines empty after trimming spaces
     are skipped.  ``reason`` is the first failing check of 'field_count'
@@ -57,7 +57,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
             .drop("_n"))
 
 
-def line_verdicts(parsed: DataFrame) -> DataFrame:
+def line_validity(parsed: DataFrame) -> DataFrame:
     return parsed.select("export_file", F.col("line_no").cast("int").alias("line_no"), "valid", "reason")
 
 

@@ -60,10 +60,6 @@ def insert_overwrite(df: DataFrame, name: str) -> None:
         spark.conf.set(key, previous)
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name.replace("`", ""))
-
-
 def _staging_name(name: str) -> str:
     return f"{name.rstrip('`')}__staging_{uuid.uuid4().hex[:8]}`" if name.endswith("`") \
         else f"{name}__staging_{uuid.uuid4().hex[:8]}"

@@ -209,8 +209,7 @@ def quarantine_book_lines(spark: SparkSession, folder: str) -> DataFrame:
     replace_table(books.valid_books(parsed).select("export_file", "line_no", *books.BOOK_FIELDS),
                   ns.table("bronze_dev", "books_valid"))
     replace_table(books.quarantined_lines(lines, parsed), ns.table("bronze_dev", "books_quarantine"))
-    verdicts = books.line_verdicts(parsed)
-    return verdicts
+    return books.line_validity(parsed)
 
 
 def order_totals_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ Spark expressions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -161,10 +161,3 @@ class Namespace:
 
 def bare_name(qualified: str) -> str:
     return qualified.split(".")[-1].strip("`")
-
-
-def with_env(rule, env: str):
-    """A copy of a rule with ``{env}`` resolved in its name fields."""
-    changes = {f.name: substitute_env(getattr(rule, f.name), env)
-               for f in fields(rule) if f.name in NAME_FIELDS}
-    return replace(rule, **changes)

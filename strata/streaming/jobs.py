@@ -152,7 +152,7 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpo
     _ensure_keyed_table(spark, table, out_schema, T.DateType())
     merge = merge_each_batch(table, ["window_start"], _always, _unique_rows,
                              lambda: F.trunc(utc_date_from_timestamp("window_start"), "month"))
-    # With a single stateful operator, late rows are judged against the
+    # With a single stateful operator, late rows are tested against the
     # watermark of the batch they arrive in rather than the one before it.
     settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false", **_state_settings(state_store)}
     query = _start_with(spark, settings, lambda: (

@@ -21,7 +21,7 @@ def test_parse_and_quarantine_reasons(spark):
         ("e1", 9, "B6;T;A;C;"),
     ])
     parsed = books.parse_export_lines(df)
-    got = {r.line_no: r.reason for r in books.line_verdicts(parsed).collect()}
+    got = {r.line_no: r.reason for r in books.line_validity(parsed).collect()}
     assert got == {2: None, 4: "price", 5: "price", 6: "field_count", 7: "book_id", 8: None, 9: "price"}
     valid = {r.book_id: r for r in books.valid_books(parsed).collect()}
     assert valid["B1"].title == "Title; with semicolon" and valid["B1"].price == 21.3

@@ -6,7 +6,6 @@ import time
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.streaming import jobs as streams
 from strata.streaming.ingest import FeedDefinition, ingest, ingest_all
