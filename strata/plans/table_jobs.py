@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from strata.operators import books, customers, fill, orders
 from strata.operators.conform import STAMP_COLUMN, conform_table
 from strata.operators.tables import (
+    batch_winners,
     create_keyed_table,
     key_bucket,
     read_keyed_table,
@@ -261,13 +262,18 @@ def save_table_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merge_files(spark: SparkSession, rows: DataFrame, file_col: str, files: list[str], name: str,
                  keys: list[str], replaces, order, buckets: int) -> DataFrame:
+    """Apply each file's rows to a keyed table, one file at a time, in the given order.
+
+    Each file's competing row per key is chosen once for all files up front
+    (one ranking over file and key), and the result is staged laid out by
+    file, so each step reads one file's partition and merges it directly.
+    """
     staged = name.rstrip("`") + "__landed`"
-    # Stage the input once, laid out by file, so each step reads one file's partition.
-    replace_table(rows, staged, partition_by=file_col)
+    replace_table(batch_winners(rows, [file_col, *keys], order), staged, partition_by=file_col)
     create_keyed_table(spark, name, rows.schema)
     for f in files:
         batch = spark.table(staged).filter(F.col(file_col) == F.lit(f)).select(*rows.columns)
-        upsert(spark, name, batch, keys, replaces, order, key_bucket(keys, buckets))
+        upsert(spark, name, batch, keys, replaces, None, key_bucket(keys, buckets))
     spark.sql(f"DROP TABLE IF EXISTS {staged}")
     return read_keyed_table(spark, name)
 
