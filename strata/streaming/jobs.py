@@ -50,8 +50,16 @@ def _start_with(spark: SparkSession, settings: dict[str, str], start):
                 spark.conf.set(k, v)
 
 
-def _state_settings(state_store: str | None) -> dict[str, str]:
-    return {"spark.sql.streaming.stateStore.providerClass": state_store} if state_store else {}
+def _state_settings(spark: SparkSession, state_store: str | None, state_partitions: int | None) -> dict[str, str]:
+    """Settings a stateful query fixes in its checkpoint when it first starts.
+
+    The number of state partitions cannot change afterwards; it defaults to
+    the cluster's core count rather than the session's shuffle setting.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    if state_store:
+        settings["spark.sql.streaming.stateStore.providerClass"] = state_store
+    return settings
 
 
 def _stream(spark: SparkSession, landing: str, schema: T.StructType, fmt: str = "parquet",
@@ -114,7 +122,8 @@ def _always(new, old) -> Column:
 
 def stream_orders_first_arrival(spark: SparkSession, landing: str, table: str, checkpoint: str,
                                 max_files_per_trigger: int | None = 1,
-                                state_store: str | None = ROCKSDB_PROVIDER) -> DataFrame:
+                                state_store: str | None = ROCKSDB_PROVIDER,
+                                state_partitions: int | None = None) -> DataFrame:
     """Append each order_id once, from the first file that delivers it.
 
     The set of seen order ids is streaming state kept in the checkpoint, so
@@ -123,13 +132,15 @@ def stream_orders_first_arrival(spark: SparkSession, landing: str, table: str, c
     schema = landed_schema(spark, landing)
     firsts = _stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger) \
         .dropDuplicates(["order_id"])
-    _start_with(spark, _state_settings(state_store), lambda: _append_to_table(firsts, table, checkpoint))
+    settings = _state_settings(spark, state_store, state_partitions)
+    _start_with(spark, settings, lambda: _append_to_table(firsts, table, checkpoint))
     return spark.table(table)
 
 
 def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = 1,
-                          state_store: str | None = ROCKSDB_PROVIDER) -> DataFrame:
+                          state_store: str | None = ROCKSDB_PROVIDER,
+                          state_partitions: int | None = None) -> DataFrame:
     """Hourly order counts and revenue, dropping orders that arrive too late.
 
     The watermark trails the latest order time seen by two days; an order is
@@ -154,7 +165,8 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpo
                              lambda: F.trunc(utc_date_from_timestamp("window_start"), "month"))
     # With a single stateful operator, late rows are tested against the
     # watermark of the batch they arrive in rather than the one before it.
-    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false", **_state_settings(state_store)}
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false",
+                **_state_settings(spark, state_store, state_partitions)}
     query = _start_with(spark, settings, lambda: (
         out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(merge).trigger(availableNow=True).start()))
@@ -164,7 +176,8 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpo
 
 def stream_daily_book_units(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             max_files_per_trigger: int | None = 1,
-                            state_store: str | None = ROCKSDB_PROVIDER) -> DataFrame:
+                            state_store: str | None = ROCKSDB_PROVIDER,
+                            state_partitions: int | None = None) -> DataFrame:
     """Running units and lines per (order day, book) over first deliveries of orders."""
     schema = landed_schema(spark, landing)
     firsts = _stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger) \
@@ -178,7 +191,7 @@ def stream_daily_book_units(spark: SparkSession, landing: str, table: str, check
     _ensure_keyed_table(spark, table, out_schema, T.DateType())
     merge = merge_each_batch(table, ["order_date", "book_id"], _always, _unique_rows,
                              lambda: F.trunc(F.col("order_date"), "month"))
-    _start_with(spark, _state_settings(state_store), lambda: _run(
+    _start_with(spark, _state_settings(spark, state_store, state_partitions), lambda: _run(
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)))
     return _refreshed(spark, table)
 
