@@ -32,6 +32,6 @@ catalog AS (
   SELECT book_id, title, author, category, price
   FROM (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY export_file DESC, line_no DESC) AS rn FROM valid)
   WHERE rn = 1)
-SELECT c.category, sum(l.quantity) AS units, sum(l.subtotal) AS revenue, count(DISTINCT l.order_id) AS orders
+SELECT c.category, CAST(sum(l.quantity) AS BIGINT) AS units, CAST(sum(l.subtotal) AS BIGINT) AS revenue, count(DISTINCT l.order_id) AS orders
 FROM lines l LEFT JOIN catalog c ON l.book_id = c.book_id
 GROUP BY c.category

@@ -6,7 +6,7 @@ WITH cur AS (
   WHERE rn = 1)
 SELECT order_id, customer_id, to_timestamp(order_timestamp) AS order_time,
        CAST(row_number() OVER w AS INTEGER) AS order_seq,
-       sum(coalesce(total, 0)) OVER w AS running_spend
+       CAST(sum(coalesce(total, 0)) OVER w AS BIGINT) AS running_spend
 FROM cur
 WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL
 WINDOW w AS (PARTITION BY customer_id ORDER BY order_timestamp, order_id

@@ -5,7 +5,7 @@ WITH cur AS (
         FROM book_orders)
   WHERE rn = 1)
 SELECT CAST(to_timestamp(order_timestamp) AT TIME ZONE 'UTC' AS DATE) AS order_date,
-       count(*) AS orders, sum(total) AS revenue, sum(quantity) AS units,
+       count(*) AS orders, CAST(sum(total) AS BIGINT) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
        count(DISTINCT customer_id) AS buyers
 FROM cur WHERE order_timestamp IS NOT NULL
 GROUP BY 1
