@@ -37,13 +37,14 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_dataset(spark, folder, name)
 
 
-def _column_rules(spark: SparkSession, folder: str, target: str | None = None):
-    rules = load_column_rules(_t(spark, folder, "column_rules"), ENV)
-    return [r for r in rules if target is None or r.target_table == target]
+def _column_rules(spark: SparkSession, folder: str):
+    return load_column_rules(_t(spark, folder, "column_rules"), ENV)
 
 
-def _target(spark: SparkSession, folder: str, name: str) -> layers.Target:
-    [target] = layers.group_column_rules(_column_rules(spark, folder, name))
+def _target(spark: SparkSession, folder: str, name: str, rules=None) -> layers.Target:
+    """The conform target ``name``; ``rules`` are the column rules if already loaded."""
+    chosen = [r for r in (rules if rules is not None else _column_rules(spark, folder)) if r.target_table == name]
+    [target] = layers.group_column_rules(chosen)
     return target
 
 
@@ -80,8 +81,8 @@ def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _conform_one(spark, folder, "orders", _t(spark, folder, "book_orders"))
 
 
-def _unstamped(spark: SparkSession, folder: str, target: str, feed: str) -> DataFrame:
-    return conform_table(_t(spark, folder, feed), _target(spark, folder, target).rules, stamp_column=None)
+def _unstamped(spark: SparkSession, folder: str, target: str, feed: str, rules=None) -> DataFrame:
+    return conform_table(_t(spark, folder, feed), _target(spark, folder, target, rules).rules, stamp_column=None)
 
 
 # ---------------------------------------------------------------- fills
@@ -127,9 +128,10 @@ def fill_country_fields(spark: SparkSession, folder: str, save_as_table: bool =
 
 def fill_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Values present after each single fill, and values the fill supplied."""
-    country = _unstamped(spark, folder, "country", "country_feed")
-    towns = _unstamped(spark, folder, "towns", "town_feed")
-    currency = _unstamped(spark, folder, "currency", "currency_feed")
+    rules = _column_rules(spark, folder)
+    country = _unstamped(spark, folder, "country", "country_feed", rules)
+    towns = _unstamped(spark, folder, "towns", "town_feed", rules)
+    currency = _unstamped(spark, folder, "currency", "currency_feed", rules)
     measured = [
         ("country", "Oceans", country, fill.fill_ocean),
         ("country", "country_code", country, fill.fill_country_code),
@@ -149,10 +151,12 @@ def fill_reference_tables(spark: SparkSession, folder: str, namespace=None) -> D
     ns = namespace or shop.run_namespace(spark)
     fills = shop.standard_fills(SEED)
     feeds = {"country": "country_feed", "towns": "town_feed", "currency": "currency_feed"}
+    rules = _column_rules(spark, folder)
     written = {}
     for target, feed in feeds.items():
         _, written[target] = layers.conform_target(
-            spark, _target(spark, folder, target), ns, AS_OF, source=_t(spark, folder, feed), fill=fills[target])
+            spark, _target(spark, folder, target, rules), ns, AS_OF, source=_t(spark, folder, feed),
+            fill=fills[target])
     return written["country"]
 
 
@@ -160,13 +164,15 @@ def fill_reference_tables(spark: SparkSession, folder: str, namespace=None) -> D
 
 def _enrich_inputs(spark: SparkSession, folder: str, ns, want: set[str]) -> None:
     """Store the conformed tables the join rules read, under their rule names."""
+    rules = _column_rules(spark, folder)
     if "customers" in want:
-        layers.conform_target(spark, _target(spark, folder, "customers"), ns, AS_OF,
-                                     source=shop.raw_customers(_t(spark, folder, "customer_records"), SEED))
+        layers.conform_target(spark, _target(spark, folder, "customers", rules), ns, AS_OF,
+                              source=shop.raw_customers(_t(spark, folder, "customer_records"), SEED))
     if "orders" in want:
-        layers.conform_target(spark, _target(spark, folder, "orders"), ns, AS_OF, source=_t(spark, folder, "book_orders"))
+        layers.conform_target(spark, _target(spark, folder, "orders", rules), ns, AS_OF,
+                              source=_t(spark, folder, "book_orders"))
     if "towns" in want:
-        layers.conform_target(spark, _target(spark, folder, "towns"), ns, AS_OF,
+        layers.conform_target(spark, _target(spark, folder, "towns", rules), ns, AS_OF,
                               source=_t(spark, folder, "town_feed"), fill=shop.fill_towns)
     if "country" in want:
         dim = reports.country_dimension_current(_t(spark, folder, "country_feed"))
