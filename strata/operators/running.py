@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.sizes import is_small
 from strata.session import shared_root
 
 _AGGS = {
@@ -24,16 +25,29 @@ _AGGS = {
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        values: Sequence[tuple[str | Column, str, str]],
-                       partitions: int | None = None) -> DataFrame:
-    """Add running aggregates, each ``(value, out, agg)``, in one range-partitioned pass.
+                       partitions: int | None = None, distributed: bool | None = None) -> DataFrame:
+    """Add running aggregates, each ``(value, out, agg)``.
 
     ``out`` is ``agg`` ('sum' or 'max') of ``value`` over the key's rows up to
     and including each row, ordered by ``order`` (which must make rows unique
     within a key).  Nulls are ignored (a running sum over only nulls is null).
+
+    ``distributed`` chooses the range-partitioned plan; by default it is used
+    unless the input is estimated small enough for a key-partitioned window
+    (see ``strata.operators.sizes``).  Both give the same result.
     """
     for _, _, agg in values:
         if agg not in _AGGS:
             raise ValueError(f"unsupported running aggregate {agg!r}")
+    if distributed is None:
+        distributed = not is_small(df)
+    if not distributed:
+        w = (Window.partitionBy(*keys).orderBy(*[F.col(o) for o in order])
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = df
+        for value, name, agg in values:
+            out = out.withColumn(name, _AGGS[agg][0](F.col(value) if isinstance(value, str) else value).over(w))
+        return out
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k) for k in keys] + [F.col(o) for o in order]
     staged = df
@@ -72,12 +86,12 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       value: str | Column, out: str, agg: str = "sum",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, distributed: bool | None = None) -> DataFrame:
     """Add ``out``: ``agg`` of ``value`` over the key's rows up to and including each row."""
-    return running_aggregates(df, keys, order, [(value, out, agg)], partitions)
+    return running_aggregates(df, keys, order, [(value, out, agg)], partitions, distributed)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, distributed: bool | None = None) -> DataFrame:
     """1-based position of each row within its key, by ``order``."""
-    return running_aggregate(df, keys, order, F.lit(1).cast("bigint"), out, "sum", partitions)
+    return running_aggregate(df, keys, order, F.lit(1).cast("bigint"), out, "sum", partitions, distributed)

@@ -1,0 +1,26 @@
+"""Plan size estimates, for choosing between a simple plan and a scalable one.
+
+Catalyst estimates a plan's output size from file sizes and statistics
+without running anything.  Operators use it to pick a plan that is cheap on
+small inputs but would not survive a hot key on large ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Below this estimated input size, one task can hold a third of the rows.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan, without running it (None if unavailable)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
+    size = estimated_bytes(df)
+    return size is not None and size <= limit

@@ -24,6 +24,7 @@ from strata.operators.customers import country_key, email_domains, latest_profil
 from strata.operators.dedupe import first_per_key_by_max, latest_per_key
 from strata.operators.orders import current_orders, order_lines
 from strata.operators.running import running_aggregate, running_aggregates
+from strata.operators.sizes import is_small
 
 
 def catalog_of(lines: DataFrame) -> DataFrame:
@@ -180,15 +181,6 @@ def _pair_counts(sets: DataFrame) -> DataFrame:
 
 PAIR_SEED_BOOKS = 32
 BROADCAST_CANDIDATES_MAX = 200_000
-PRUNE_PAIRS_ABOVE_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan, without running it (None if unavailable)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
 
 
 def book_pair_counts(orders: DataFrame, k: int = 100, prune: bool | None = None) -> DataFrame:
@@ -206,8 +198,7 @@ def book_pair_counts(orders: DataFrame, k: int = 100, prune: bool | None = None)
                                                  lambda x: x.isNotNull())))
     sets = current_orders(orders).select("order_id", ids.alias("_ids")).filter(F.size("_ids") >= 2)
     if prune is None:
-        size = estimated_bytes(orders)
-        prune = size is None or size > PRUNE_PAIRS_ABOVE_BYTES
+        prune = not is_small(orders)
     counts = _pruned_pair_counts(sets, k) if prune else _pair_counts(sets)
     order = [F.col("orders").desc(), F.col("book_a").asc(), F.col("book_b").asc()]
     top = counts.orderBy(*order).limit(k)
