@@ -8,11 +8,15 @@ fresh database under the session's shared folder for their run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.functions.sql import register_email_url
 from strata.operators import books, customers, orders
+from strata.operators.conform import conform
 from strata.operators.enrich import dedupe_columns
 from strata.plans import reports
 from strata.sources.files import read_dataset
+from strata.sources.rules import ColumnRule
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,7 +135,7 @@ def orders_with_customer_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_join_columns(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
+    """Orders joined to every customer record without renames, first column of each name kept."""
     o = _t(spark, folder, "book_orders")
     c = _t(spark, folder, "customer_records")
     joined = o.alias("o").join(c.alias("c"), F.col("o.customer_id") == F.col("c.customer_id"), "inner")
@@ -152,15 +156,14 @@ def order_lines_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_email_urls(spark: SparkSession, folder: str, env: str = "dev") -> DataFrame:
-    from strata.functions.sql import register_email_url
+    """Every raw email with its web address, computed by the SQL function for ``env``."""
     name = register_email_url(spark, env)
     _t(spark, folder, "customer_records").createOrReplaceTempView("customer_records_raw")
     return spark.sql(f"SELECT email, {name}(email) AS domain FROM customer_records_raw")
 
 
 def explode_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    from strata.operators.conform import conform
-    from strata.sources.rules import ColumnRule
+    """One row per order line, typed by field name, by an explode rule on ``books``."""
     rule = ColumnRule(None, None, "book_orders", "books", None, None, None, "orders", "line", None,
                       "array_struct", "book_id:STRING,quantity:INT,subtotal:DOUBLE")
     return conform(_t(spark, folder, "book_orders"), [rule])

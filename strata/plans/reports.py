@@ -20,8 +20,9 @@ from strata.functions.columns import (
     utc_month_from_epoch,
 )
 from strata.operators.books import latest_catalog, parse_export_lines
-from strata.operators.customers import country_key, email_domains, latest_profiles
+from strata.operators.customers import country_key, email_domains, latest_profiles, tag_iso_code
 from strata.operators.dedupe import first_per_key_by_max, latest_per_key
+from strata.operators.enrich import join_chain
 from strata.operators.orders import current_orders, order_lines
 from strata.operators.running import running_aggregate, running_aggregates
 from strata.operators.sizes import is_small
@@ -344,8 +345,6 @@ def orders_customer_as_of(orders: DataFrame, records: DataFrame) -> DataFrame:
 
 def orders_with_customer_country(orders: DataFrame, records: DataFrame, country_feed: DataFrame,
                                  seed: str = "42") -> DataFrame:
-    from strata.operators.customers import tag_iso_code
-    from strata.operators.enrich import join_chain
     current = current_orders(orders).select("order_id", "customer_id")
     customers = tag_iso_code(latest_profiles(records), seed).select("customer_id", "iso_code")
     countries = country_dimension_current(country_feed).select(
