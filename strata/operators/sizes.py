@@ -24,3 +24,15 @@ def estimated_bytes(df: DataFrame) -> int | None:
 def is_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> bool:
     size = estimated_bytes(df)
     return size is not None and size <= limit
+
+
+BUCKET_TARGET_BYTES = 128 << 20
+MAX_BUCKETS = 4096
+
+
+def bucket_count(df: DataFrame, target_bytes: int = BUCKET_TARGET_BYTES, default: int = 8) -> int:
+    """Partitions for a keyed table holding ``df``: about ``target_bytes`` each."""
+    size = estimated_bytes(df)
+    if size is None:
+        return default
+    return max(1, min(MAX_BUCKETS, -(-size // target_bytes)))

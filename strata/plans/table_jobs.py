@@ -24,6 +24,7 @@ from strata.operators.tables import (
     save_table,
     upsert,
 )
+from strata.operators.sizes import bucket_count
 from strata.plans import layers, reports, shop
 from strata.sources.files import read_dataset
 from strata.sources.rules import load_column_rules, load_join_rules, resolve_rule_environment
@@ -297,7 +298,7 @@ def merge_customer_updates(spark: SparkSession, folder: str, buckets: int | None
     records = _t(spark, folder, "customer_records")
     files = sorted(r[0] for r in records.select("source_file").distinct().collect())
     ns = shop.run_namespace(spark)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or bucket_count(records)
     return _merge_files(spark, records, "source_file", files, ns.table("silver_dev", "customers_current"),
                         ["customer_id"], customer_replaces, customer_order(), n)
 
@@ -316,6 +317,6 @@ def merge_order_redeliveries(spark: SparkSession, folder: str, buckets: int | No
     arrivals = rows.groupBy("landing_file").agg(F.max("landed_at").alias("t")).collect()
     files = [r["landing_file"] for r in sorted(arrivals, key=lambda r: (r["t"], r["landing_file"]))]
     ns = shop.run_namespace(spark)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or bucket_count(rows)
     return _merge_files(spark, rows, "landing_file", files, ns.table("silver_dev", "orders_current"),
                         ["order_id"], order_replaces, order_order(), n)

@@ -21,6 +21,7 @@ from strata.functions.columns import (
     utc_date_from_timestamp,
 )
 from strata.operators.conform import STAMP_COLUMN, conform
+from strata.operators.sizes import bucket_count
 from strata.operators.tables import create_keyed_table, key_bucket, read_keyed_table, upsert
 from strata.sources.rules import ColumnRule
 from strata.streaming.ingest import landed_schema
@@ -209,14 +210,17 @@ CUSTOMER_RECORD_DDL = "customer_id bigint, email string, profile string, updated
 
 
 def stream_customer_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           buckets: int = 8, max_files_per_trigger: int | None = 1,
+                           buckets: int | None = None, max_files_per_trigger: int | None = 1,
                            schema: str = CUSTOMER_RECORD_DDL) -> DataFrame:
     """Merge customer export files into the current-customer table, batch by batch.
 
     The files are read with the declared record layout: a file in which a
-    field happens to be null everywhere still yields that column.
+    field happens to be null everywhere still yields that column.  The
+    table's bucket count follows the size of what has landed when the table
+    is first created.
     """
     declared = T.StructType.fromDDL(schema)
+    buckets = buckets or bucket_count(spark.read.schema(declared).json(landing))
     records = _stream(spark, landing, declared, fmt="json", max_files_per_trigger=max_files_per_trigger)
     _ensure_keyed_table(spark, table, records.schema)
     merge = merge_each_batch(table, ["customer_id"], customer_replaces, customer_order,
