@@ -51,6 +51,26 @@ def totals_mismatches(orders: DataFrame) -> DataFrame:
         "order_id", "landing_file", "quantity", "line_qty", "total", "line_total", "qty_ok", "total_ok")
 
 
+def distinct_rows_per_file(orders: DataFrame, file_col: str = "landing_file") -> DataFrame:
+    """Exact count of distinct rows per file, shuffling hashes rather than rows.
+
+    Rows are grouped by (file, 64-bit hash of the whole row).  A row whose
+    hash is unique within its file is distinct for certain; only rows in
+    groups of two or more (real copies, or rare hash collisions) are
+    compared in full.  Copies collapse in a map-side-combined aggregate, so
+    even a group of copies holding a third of all rows stays cheap.
+    """
+    hashed = orders.withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in orders.columns]))
+    groups = hashed.groupBy(file_col, "_h").agg(F.count(F.lit(1)).alias("_n"))
+    singles = groups.filter(F.col("_n") == 1).groupBy(file_col).agg(F.count(F.lit(1)).alias("_singles"))
+    shared = groups.filter(F.col("_n") > 1).select(file_col, "_h")
+    compared = (hashed.join(shared, [file_col, "_h"], "left_semi").drop("_h").distinct()
+                .groupBy(file_col).agg(F.count(F.lit(1)).alias("_compared")))
+    return (singles.join(compared, file_col, "full_outer")
+            .select(file_col, (F.coalesce("_singles", F.lit(0)) + F.coalesce("_compared", F.lit(0)))
+                    .alias("_distinct")))
+
+
 def landing_file_report(orders: DataFrame) -> DataFrame:
     """Per landing file: landed_at, rows, copies, re-delivered orders, late rows."""
     late = (F.unix_seconds(F.col("landed_at")) - F.col("order_timestamp")) > F.lit(LATE_AFTER_SECONDS)
@@ -58,7 +78,7 @@ def landing_file_report(orders: DataFrame) -> DataFrame:
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
-    distinct_rows = orders.distinct().groupBy("landing_file").agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct_rows = distinct_rows_per_file(orders)
     file_time = per_file.select("landing_file", F.col("landed_at").alias("_file_landed"))
     pairs = orders.select("order_id", "landing_file").distinct().join(file_time, "landing_file")
     first_seen = pairs.withColumn(

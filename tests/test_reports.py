@@ -152,3 +152,12 @@ def test_book_pairs_pruning_is_exact(spark):
         expected = [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(ranked)]
         for prune in (True, False):
             assert [tuple(r) for r in reports.book_pair_counts(orders, k, prune).collect()] == expected
+
+
+def test_distinct_rows_per_file_counts_exactly(spark, data_root):
+    from strata.operators.orders import distinct_rows_per_file
+    orders = spark.read.parquet(f"{data_root}/odd/book_orders.parquet")
+    got = {r.landing_file: r._distinct for r in distinct_rows_per_file(orders).collect()}
+    expected = {r.landing_file: r.n for r in orders.distinct().groupBy("landing_file")
+                .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == expected
