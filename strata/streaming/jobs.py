@@ -22,7 +22,14 @@ from strata.functions.columns import (
 )
 from strata.operators.conform import STAMP_COLUMN, conform
 from strata.operators.sizes import bucket_count
-from strata.operators.tables import create_keyed_table, key_bucket, read_keyed_table, upsert
+from strata.operators.tables import (
+    PART_COLUMN,
+    create_keyed_table,
+    key_bucket,
+    read_keyed_table,
+    replace_table,
+    upsert,
+)
 from strata.sources.rules import ColumnRule
 from strata.streaming.ingest import landed_schema
 
@@ -116,6 +123,10 @@ def _unique_rows() -> None:
     return None
 
 
+def _window_month() -> Column:
+    return F.trunc(utc_date_from_timestamp("window_start"), "month")
+
+
 def _always(new, old) -> Column:
     """Streaming aggregates emit the full current value of a group: it always wins."""
     return F.lit(True)
@@ -141,12 +152,16 @@ def stream_orders_first_arrival(spark: SparkSession, landing: str, table: str, c
 def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = 1,
                           state_store: str | None = ROCKSDB_PROVIDER,
-                          state_partitions: int | None = None) -> DataFrame:
+                          state_partitions: int | None = None,
+                          finished_table: str | None = None) -> DataFrame:
     """Hourly order counts and revenue, dropping orders that arrive too late.
 
     The watermark trails the latest order time seen by two days; an order is
     dropped when its hour closed at or before the watermark in force when its
-    batch started.  Updated hours are merged into the table after every batch.
+    batch started.  Updated hours are merged into ``table`` after every
+    batch, so hours still open when a run stops are reported too.  With
+    ``finished_table``, hours that can no longer change are also appended
+    there, each exactly once.
     """
     schema = landed_schema(spark, landing)
     orders = (_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
@@ -162,8 +177,9 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpo
                                T.StructField("orders", T.LongType()), T.StructField("revenue", T.LongType())])
     # Partitioned by month, a batch rewrites only the months its orders fall in.
     _ensure_keyed_table(spark, table, out_schema, T.DateType())
-    merge = merge_each_batch(table, ["window_start"], _always, _unique_rows,
-                             lambda: F.trunc(utc_date_from_timestamp("window_start"), "month"))
+    merge = merge_each_batch(table, ["window_start"], _always, _unique_rows, _window_month)
+    if finished_table:
+        merge = _append_finished_hours(spark, merge, table, finished_table, out_schema)
     # With a single stateful operator, late rows are tested against the
     # watermark of the batch they arrive in rather than the one before it.
     settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false",
@@ -172,9 +188,54 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpo
         out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(merge).trigger(availableNow=True).start()))
     query.awaitTermination()
+    if finished_table:
+        spark.catalog.refreshTable(finished_table.replace("`", ""))
     return _refreshed(spark, table)
 
 
+WATERMARK_DELAY_MICROS = 2 * 86_400 * 1_000_000
+
+
+def _append_finished_hours(spark: SparkSession, merge, table: str, finished: str, schema: T.StructType):
+    """Wrap a merge so that hours closed for good are appended to ``finished``.
+
+    An hour is closed once its end is at or before the latest hour start
+    seen minus the watermark delay: a bound that never passes Spark's own
+    watermark, so a closed hour cannot receive more orders.  Each batch
+    appends the hours that closed since the previous boundary (reading only
+    the months from that boundary on), and the boundary is recovered from
+    ``finished`` after a restart, so no hour is appended twice.
+    """
+    if not spark.catalog.tableExists(finished.replace("`", "")):
+        replace_table(spark.createDataFrame([], schema), finished)
+    state: dict[str, int | None] = {}
+
+    def merge_and_append(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        merge(batch, batch_id)
+        if "boundary" not in state:
+            state["boundary"] = session.table(finished).agg(F.max(F.unix_micros("window_end"))).first()[0]
+            state["latest"] = session.table(table).agg(F.max(F.unix_micros("window_start"))).first()[0]
+        latest = batch.agg(F.max(F.unix_micros("window_start"))).first()[0]
+        if latest is not None and (state["latest"] is None or latest > state["latest"]):
+            state["latest"] = latest
+        if state["latest"] is None:
+            return
+        bound = state["latest"] - WATERMARK_DELAY_MICROS
+        if state["boundary"] is not None and bound <= state["boundary"]:
+            return
+        closed = session.table(table)
+        if state["boundary"] is not None:
+            since = F.trunc(utc_date_from_timestamp(F.timestamp_micros(F.lit(state["boundary"]))), "month")
+            closed = closed.filter((F.col(PART_COLUMN) >= since)
+                                   & (F.unix_micros("window_end") > F.lit(state["boundary"])))
+        closed = closed.filter(F.unix_micros("window_end") <= F.lit(bound))
+        closed.select(*schema.fieldNames()).write.mode("append").saveAsTable(finished)
+        state["boundary"] = bound
+
+    return merge_and_append
+
+
 def stream_daily_book_units(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             max_files_per_trigger: int | None = 1,
                             state_store: str | None = ROCKSDB_PROVIDER,

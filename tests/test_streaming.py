@@ -108,9 +108,26 @@ def test_hourly_revenue_watermark(spark, scratch, db):
     landing = Landing(spark, f"{scratch}/orders")
     for rows in files:
         landing.land(rows, ORDER_DDL)
-    out = streams.stream_hourly_revenue(spark, f"{scratch}/orders", f"{db}.hourly", f"{scratch}/cp")
+    out = streams.stream_hourly_revenue(spark, f"{scratch}/orders", f"{db}.hourly", f"{scratch}/cp",
+                                        finished_table=f"{db}.hourly_finished")
     got = {int(r.window_start.timestamp()): (r.orders, r.revenue) for r in out.collect()}
     assert got == hourly_brute_force(files)
+    finished = [r for r in spark.table(f"{db}.hourly_finished").collect()]
+    latest = max(k for k in got)
+    assert len({r.window_start for r in finished}) == len(finished) > 0
+    for r in finished:
+        start = int(r.window_start.timestamp())
+        assert got[start] == (r.orders, r.revenue) and start + 3600 <= latest - 2 * 86400
+    # A restart with a later file appends the newly closed hours only.
+    more = [(10, t0 + 9 * day, 5, 1, 80, []), (11, t0 + 1, 5, 1, 90, [])]
+    landing.land(more, ORDER_DDL)
+    out = streams.stream_hourly_revenue(spark, f"{scratch}/orders", f"{db}.hourly", f"{scratch}/cp",
+                                        finished_table=f"{db}.hourly_finished")
+    got = {int(r.window_start.timestamp()): (r.orders, r.revenue) for r in out.collect()}
+    assert got == hourly_brute_force(files + [more])
+    again = spark.table(f"{db}.hourly_finished").collect()
+    assert len({r.window_start for r in again}) == len(again) > len(finished)
+    assert all(got[int(r.window_start.timestamp())] == (r.orders, r.revenue) for r in again)
 
 
 def test_first_arrival_and_daily_units(spark, scratch, db):
