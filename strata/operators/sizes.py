@@ -30,9 +30,20 @@ BUCKET_TARGET_BYTES = 128 << 20
 MAX_BUCKETS = 4096
 
 
-def bucket_count(df: DataFrame, target_bytes: int = BUCKET_TARGET_BYTES, default: int = 8) -> int:
-    """Partitions for a keyed table holding ``df``: about ``target_bytes`` each."""
+def bucket_count(df: DataFrame, target_bytes: int = BUCKET_TARGET_BYTES) -> int:
+    """Partitions for a keyed table holding ``df``: about ``target_bytes`` each,
+    and at least one per core so that rewrites run in parallel."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     if size is None:
-        return default
-    return max(1, min(MAX_BUCKETS, -(-size // target_bytes)))
+        return cores
+    return max(cores, min(MAX_BUCKETS, -(-size // target_bytes)))
+
+
+# With this many hash buckets or fewer, almost any batch touches every bucket,
+# so finding the touched ones is not worth a job.
+ALL_BUCKETS_UP_TO = 64
+
+
+def all_buckets_if_few(buckets: int) -> list[int] | None:
+    return list(range(buckets)) if buckets <= ALL_BUCKETS_UP_TO else None

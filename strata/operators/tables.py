@@ -124,7 +124,8 @@ def batch_winners(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str],
            replaces: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-           order: Sequence[Column] | None, partition: Column) -> None:
+           order: Sequence[Column] | None, partition: Column,
+           partition_values: Sequence | None = None) -> None:
     """Merge ``batch`` into a keyed table in place, in one write.
 
     Within the batch the first row per key by ``order`` competes (``order``

@@ -24,7 +24,7 @@ from strata.operators.tables import (
     save_table,
     upsert,
 )
-from strata.operators.sizes import bucket_count
+from strata.operators.sizes import all_buckets_if_few, bucket_count
 from strata.plans import layers, reports, shop
 from strata.sources.files import read_dataset
 from strata.sources.rules import load_column_rules, load_join_rules, resolve_rule_environment
@@ -278,9 +278,10 @@ def _merge_files(spark: SparkSession, rows: DataFrame, file_col: str, files: lis
     staged = name.rstrip("`") + "__landed`"
     replace_table(batch_winners(rows, [file_col, *keys], order), staged, partition_by=file_col)
     create_keyed_table(spark, name, rows.schema)
+    every_bucket = all_buckets_if_few(buckets)
     for f in files:
         batch = spark.table(staged).filter(F.col(file_col) == F.lit(f)).select(*rows.columns)
-        upsert(spark, name, batch, keys, replaces, None, key_bucket(keys, buckets))
+        upsert(spark, name, batch, keys, replaces, None, key_bucket(keys, buckets), every_bucket)
     spark.sql(f"DROP TABLE IF EXISTS {staged}")
     return read_keyed_table(spark, name)
 

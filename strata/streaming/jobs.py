@@ -21,7 +21,7 @@ from strata.functions.columns import (
     utc_date_from_timestamp,
 )
 from strata.operators.conform import STAMP_COLUMN, conform
-from strata.operators.sizes import bucket_count
+from strata.operators.sizes import all_buckets_if_few, bucket_count
 from strata.operators.tables import (
     PART_COLUMN,
     create_keyed_table,
@@ -107,14 +107,15 @@ def _ensure_keyed_table(spark: SparkSession, table: str, schema: T.StructType,
 
 def merge_each_batch(table: str, keys: Sequence[str],
                      replaces: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-                     order: Callable[[], Sequence[Column]], partition: Callable[[], Column]):
+                     order: Callable[[], Sequence[Column]], partition: Callable[[], Column],
+                     partition_values: Sequence | None = None):
     """A foreachBatch function that upserts each micro-batch into a keyed table.
 
     The upsert is deterministic, so a batch replayed after a failure leaves
     the table as it was.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch, keys, replaces, order(), partition())
+        upsert(batch.sparkSession, table, batch, keys, replaces, order(), partition(), partition_values)
     return merge
 
 
@@ -285,7 +286,8 @@ def stream_customer_upsert(spark: SparkSession, landing: str, table: str, checkp
     records = _stream(spark, landing, declared, fmt="json", max_files_per_trigger=max_files_per_trigger)
     _ensure_keyed_table(spark, table, records.schema)
     merge = merge_each_batch(table, ["customer_id"], customer_replaces, customer_order,
-                             lambda: key_bucket(["customer_id"], buckets))
+                             lambda: key_bucket(["customer_id"], buckets),
+                             all_buckets_if_few(buckets))
     _run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
     return _refreshed(spark, table)
 
