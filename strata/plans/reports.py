@@ -29,6 +29,7 @@ from strata.operators.sizes import is_small
 
 
 def catalog_of(lines: DataFrame) -> DataFrame:
+    """The current catalog (one row per book) from raw export lines."""
     return latest_catalog(parse_export_lines(lines))
 
 
@@ -38,6 +39,8 @@ def buyer_countries(records: DataFrame) -> DataFrame:
 
 
 def book_sales_by_category(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units, revenue (refunds negative) and distinct orders per catalog category over
+    current orders' lines; unknown books and null categories form the null category."""
     current = current_orders(orders)
     per_order_book = (order_lines(current, "order_id")
                       .groupBy("order_id", "book_id")
@@ -51,6 +54,8 @@ def book_sales_by_category(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def top_books_by_units(orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k books with most units over current orders' lines (ties by book id),
+    ranked from 1, with catalog titles (null for unknown books)."""
     units = (order_lines(current_orders(orders), "order_id")
              .groupBy("book_id").agg(F.sum("quantity").cast("bigint").alias("units")))
     top = units.orderBy(F.col("units").desc(), F.col("book_id").asc_nulls_first()).limit(k)
@@ -62,6 +67,8 @@ def top_books_by_units(orders: DataFrame, lines: DataFrame, k: int = 10) -> Data
 
 
 def revenue_by_country(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """Current orders and their revenue per buyer country (latest profile address,
+    lower-cased and trimmed); guests and buyers without a country form the null key."""
     per_buyer = (current_orders(orders).groupBy("customer_id")
                  .agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")))
     joined = per_buyer.join(buyer_countries(records), "customer_id", "left")
@@ -70,6 +77,7 @@ def revenue_by_country(orders: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def daily_order_stats(orders: DataFrame) -> DataFrame:
+    """Per UTC day of order time: current orders, revenue, units and distinct buyers."""
     current = current_orders(orders).filter(F.col("order_timestamp").isNotNull())
     return current.groupBy(utc_date_from_epoch("order_timestamp").alias("order_date")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"),
@@ -77,6 +85,7 @@ def daily_order_stats(orders: DataFrame) -> DataFrame:
 
 
 def customer_order_summary(orders: DataFrame) -> DataFrame:
+    """Per buyer of a current order: order count, spend (0 if no totals), first and last order time."""
     current = current_orders(orders).filter(F.col("customer_id").isNotNull())
     return current.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -86,10 +95,13 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
 
 
 def email_domain_counts(records: DataFrame) -> DataFrame:
+    """Current customers per email domain (trimmed, lower-cased; null without an '@')."""
     return email_domains(latest_profiles(records))
 
 
 def latest_currency_quote(currency_feed: DataFrame) -> DataFrame:
+    """Per country key, the latest readable quote from the currency feed (value as a
+    32-bit integer, currency upper-cased)."""
     keyed = (currency_feed
              .select(F.lower(F.trim("country")).alias("country_key"), "landed_at", "landing_file",
                      lenient_int("value").alias("value"),
@@ -114,6 +126,7 @@ def country_records(country_feed: DataFrame) -> DataFrame:
 
 
 def country_dimension_current(country_feed: DataFrame) -> DataFrame:
+    """The current record per two-letter country code from the country feed."""
     best = latest_per_key(country_records(country_feed), ["country_code"], [
         F.col("landed_at").desc_nulls_last(), F.col("landing_file").desc_nulls_last(),
         F.col("_country_order").desc_nulls_last()])
@@ -142,6 +155,7 @@ def country_history(country_feed: DataFrame) -> DataFrame:
 
 
 def orphan_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Books on current order lines that the catalog lacks: lines, units and orders per book id."""
     per_order_book = (order_lines(current_orders(orders), "order_id")
                       .groupBy("order_id", "book_id")
                       .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")))
@@ -153,6 +167,7 @@ def orphan_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per first-order month of buyers and months since: buyers active then, and cohort size."""
     current = current_orders(orders).filter(
         F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
     active = current.select("customer_id", utc_month_from_epoch("order_timestamp").alias("month")).distinct()
@@ -225,6 +240,8 @@ def _pruned_pair_counts(sets: DataFrame, k: int) -> DataFrame:
 
 
 def revenue_rollup_country_category(orders: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Line revenue and units by buyer country and category, with per-country
+    subtotals (category_total) and a grand total (both flags)."""
     per_buyer_book = (order_lines(current_orders(orders), "customer_id")
                       .groupBy("customer_id", "book_id")
                       .agg(F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units")))
@@ -239,6 +256,8 @@ def revenue_rollup_country_category(orders: DataFrame, records: DataFrame, lines
 
 
 def customer_running_spend(orders: DataFrame) -> DataFrame:
+    """Each current order of each buyer with its 1-based position and running spend
+    (null totals count as 0), ordered by order time then order id."""
     current = (current_orders(orders)
                .filter(F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
                .select("order_id", "customer_id", "order_timestamp",
@@ -252,12 +271,14 @@ def customer_running_spend(orders: DataFrame) -> DataFrame:
 
 
 def approx_daily_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct buyers per UTC day over all delivered rows (HyperLogLog)."""
     dated = orders.filter(F.col("order_timestamp").isNotNull())
     return dated.groupBy(utc_date_from_epoch("order_timestamp").alias("order_date")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("buyers_est"))
 
 
 def approx_total_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of current order totals, with n."""
     qs = [0.5, 0.9, 0.99]
     totals = current_orders(orders).filter(F.col("total").isNotNull())
     agg = totals.agg(F.percentile_approx("total", qs, accuracy).alias("_v"), F.count(F.lit(1)).alias("n"))
@@ -286,6 +307,7 @@ def sample_orders_by_month(orders: DataFrame, seed: str = "42", fraction: float
 
 
 def order_lines_enriched(orders: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per line of every current order with catalog attributes and the buyer's country."""
     current = current_orders(orders)
     exploded = order_lines(current, "order_id", "customer_id", "order_timestamp")
     catalog = catalog_of(lines).select("book_id", "title", "category", F.col("price").alias("list_price"))
@@ -297,6 +319,7 @@ def order_lines_enriched(orders: DataFrame, lines: DataFrame, records: DataFrame
 
 
 def customer_key_reconciliation(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """Every customer id on either side with presence flags and row counts per side."""
     left = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("order_rows")))
     right = records.groupBy("customer_id").agg(F.count(F.lit(1)).alias("record_rows"))
@@ -309,11 +332,13 @@ def customer_key_reconciliation(orders: DataFrame, records: DataFrame) -> DataFr
 
 
 def customers_without_orders(records: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customer records (all versions and copies) of customers with no order row."""
     buyers = orders.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return records.join(buyers, "customer_id", "left_anti")
 
 
 def orders_with_known_customer(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """Order rows (copies kept) whose buyer has at least one customer record."""
     known = records.select("customer_id").distinct()
     return orders.join(known, "customer_id", "left_semi").select(*orders.columns)
 
@@ -345,6 +370,8 @@ def orders_customer_as_of(orders: DataFrame, records: DataFrame) -> DataFrame:
 
 def orders_with_customer_country(orders: DataFrame, records: DataFrame, country_feed: DataFrame,
                                  seed: str = "42") -> DataFrame:
+    """Current orders joined to the latest profile's country tag, then to the current
+    country record for that code."""
     current = current_orders(orders).select("order_id", "customer_id")
     customers = tag_iso_code(latest_profiles(records), seed).select("customer_id", "iso_code")
     countries = country_dimension_current(country_feed).select(

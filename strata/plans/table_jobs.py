@@ -14,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from strata.operators import books, customers, fill, orders
 from strata.operators.conform import STAMP_COLUMN, conform_table
+from strata.operators.sizes import all_buckets_if_few, bucket_count
 from strata.operators.tables import (
     batch_winners,
     create_keyed_table,
@@ -24,7 +25,6 @@ from strata.operators.tables import (
     save_table,
     upsert,
 )
-from strata.operators.sizes import all_buckets_if_few, bucket_count
 from strata.plans import layers, reports, shop
 from strata.sources.files import read_dataset
 from strata.sources.rules import load_column_rules, load_join_rules, resolve_rule_environment
@@ -50,6 +50,7 @@ def _target(spark: SparkSession, folder: str, name: str, rules=None) -> layers.T
 
 
 def resolve_rule_environment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Both rule tables as (rule_kind, rule_no, field, value) with '{env}' resolved."""
     return resolve_rule_environment(_t(spark, folder, "column_rules"), _t(spark, folder, "join_rules"), ENV)
 
 
@@ -62,23 +63,28 @@ def _conform_one(spark: SparkSession, folder: str, target: str, raw: DataFrame)
 
 
 def conform_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Country feed conformed by its rules (trimmed text), stamped, table replaced."""
     return _conform_one(spark, folder, "country", _t(spark, folder, "country_feed"))
 
 
 def conform_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Currency feed conformed: text trimmed, value a lenient 32-bit integer; table replaced."""
     return _conform_one(spark, folder, "currency", _t(spark, folder, "currency_feed"))
 
 
 def conform_towns(spark: SparkSession, folder: str) -> DataFrame:
+    """Town feed conformed: all ruled columns trimmed text; table replaced."""
     return _conform_one(spark, folder, "towns", _t(spark, folder, "town_feed"))
 
 
 def conform_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records with their country tag, conformed: id as text, profile parsed; table replaced."""
     raw = shop.raw_customers(_t(spark, folder, "customer_records"), SEED)
     return _conform_one(spark, folder, "customers", raw)
 
 
 def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows conformed: times typed, customer id as text, lines retyped by position; table replaced."""
     return _conform_one(spark, folder, "orders", _t(spark, folder, "book_orders"))
 
 
@@ -96,28 +102,34 @@ def _fill_in_place(spark: SparkSession, conformed: DataFrame, transform) -> Data
 
 
 def fill_country_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed countries with codes overwritten from the exact-name lookup, rewritten in place."""
     return _fill_in_place(spark, _unstamped(spark, folder, "country", "country_feed"), fill.fill_country_code)
 
 
 def fill_ocean(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed countries with missing oceans filled from the case-blind lookup, rewritten in place."""
     return _fill_in_place(spark, _unstamped(spark, folder, "country", "country_feed"), fill.fill_ocean)
 
 
 def fill_town_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed towns with missing codes filled from the town lookup, rewritten in place."""
     return _fill_in_place(spark, _unstamped(spark, folder, "towns", "town_feed"), fill.fill_town_code)
 
 
 def fill_currency_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed currency rows with missing values drawn in [5, 100], rewritten in place."""
     return _fill_in_place(spark, _unstamped(spark, folder, "currency", "currency_feed"),
                           lambda df: shop.fill_currency(df, SEED))
 
 
 def fill_code_if_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed countries with only missing codes filled, matching names case-blind."""
     df = _unstamped(spark, folder, "country", "country_feed")
     return fill.fill_code_if_missing(df, "Country", "country_code")
 
 
 def fill_country_fields(spark: SparkSession, folder: str, save_as_table: bool = True) -> DataFrame:
+    """Code and ocean filled together in named columns; stored in place or returned."""
     def transform(df: DataFrame) -> DataFrame:
         return fill.fill_country_fields(df, "Country", "country_code", "Oceans")
 
@@ -190,18 +202,22 @@ def _enrich_one(spark: SparkSession, folder: str, left: str, want: set[str]) ->
 
 
 def enrich_customers_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed customers inner-joined to the current country per code (customers_silver)."""
     return _enrich_one(spark, folder, "customers", {"customers", "country"})
 
 
 def enrich_orders_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed orders inner-joined to every conformed customer record (orders_cust_silver)."""
     return _enrich_one(spark, folder, "orders", {"customers", "orders"})
 
 
 def enrich_towns_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled towns left-joined to the current country by name (towns_country_silver)."""
     return _enrich_one(spark, folder, "towns", {"towns", "country"})
 
 
 def enrich_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every join rule applied per left table; one report row per enriched table."""
     ns = shop.run_namespace(spark)
     _enrich_inputs(spark, folder, ns, {"customers", "orders", "towns", "country"})
     rules = load_join_rules(_t(spark, folder, "join_rules"), ENV)
@@ -211,6 +227,7 @@ def enrich_all(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- checks and quarantines
 
 def quarantine_book_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each data line's validity and reason; valid books and quarantined lines stored."""
     ns = shop.run_namespace(spark)
     lines = _t(spark, folder, "book_export_lines")
     parsed = books.parse_export_lines(lines).cache()
@@ -221,6 +238,7 @@ def quarantine_book_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_totals_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order rows whose header quantity or total disagrees with their lines, stored."""
     ns = shop.run_namespace(spark)
     name = ns.table("bronze_dev", "orders_quarantine")
     replace_table(orders.totals_mismatches(_t(spark, folder, "book_orders")), name)
@@ -228,6 +246,7 @@ def order_totals_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_record_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing raw customer records per reason (plus the total); failures stored."""
     ns = shop.run_namespace(spark)
     checked = customers.record_failures(_t(spark, folder, "customer_records"))
     name = ns.table("bronze_dev", "customers_quarantine")
@@ -236,6 +255,7 @@ def customer_record_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_customer_iso_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customers stored, then tagged in place with a reproducible country code."""
     ns = shop.run_namespace(spark)
     name = ns.table("bronze_dev", "customers")
     replace_table(_t(spark, folder, "customer_records"), name)
@@ -245,6 +265,7 @@ def tag_customer_iso_code(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- save modes
 
 def save_table_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Five saves of two halves of the town feed under each mode, with row counts after each."""
     towns = _t(spark, folder, "town_feed")
     cutoff = F.lit(shop.DEFAULT_AS_OF.replace(year=2025)).cast("timestamp")
     a = towns.filter(F.col("landed_at") < cutoff)
