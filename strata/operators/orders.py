@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import epoch_seconds_to_timestamp
 from strata.operators.dedupe import latest_per_key
 
 LATE_AFTER_SECONDS = 8 * 24 * 3600
@@ -91,7 +90,3 @@ def landing_file_report(orders: DataFrame) -> DataFrame:
                     (F.col("rows") - F.col("_distinct")).alias("copies"),
                     F.coalesce("redelivered", F.lit(0)).cast("bigint").alias("redelivered"),
                     "late_rows"))
-
-
-def with_order_time(orders: DataFrame, column: str = "order_time") -> DataFrame:
-    return orders.withColumn(column, epoch_seconds_to_timestamp("order_timestamp"))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from strata.operators.conform import STAMP_COLUMN, conform_table, parse_type_name, stamp
 from strata.operators.enrich import enrich
 from strata.operators.tables import replace_table
+from strata.sources.files import read_table
 from strata.sources.rules import ColumnRule, JoinRule, Namespace, bare_name
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,7 +61,7 @@ def group_column_rules(rules: Sequence[ColumnRule]) -> list[Target]:
 def conform_target(spark: SparkSession, target: Target, namespace: Namespace, as_of=None,
                    source: DataFrame | None = None, fill: Transform | None = None) -> tuple[str, DataFrame]:
     """Conform one target and replace its table; returns (table name, written table)."""
-    raw = source if source is not None else spark.table(namespace.table(target.source_schema, target.source_table))
+    raw = source if source is not None else read_table(spark, namespace.table(target.source_schema, target.source_table))
     out = conform_table(raw, target.rules, as_of, stamp_column=None)
     if fill is not None:
         out = fill(out)
@@ -119,7 +120,7 @@ def enrich_target(spark: SparkSession, target: str, rules: Sequence[JoinRule], n
 
     def load(qualified: str) -> DataFrame:
         given = tables.get(bare_name(qualified))
-        return given if given is not None else spark.table(namespace.resolve(qualified))
+        return given if given is not None else read_table(spark, namespace.resolve(qualified))
 
     left = load(target)
     steps = [(load(r.join_table), r.join_alias, r.join_type, r.join_condition) for r in rules]

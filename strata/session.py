@@ -65,12 +65,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def new_database(spark: SparkSession, purpose: str) -> str:
-    """Create a fresh database stored under the shared root; returns its name."""
-    tag = uuid.uuid4().hex[:10]
-    name = f"{purpose}_{tag}"
-    location = f"{shared_root(spark)}/strata/db/{name}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
-    return name

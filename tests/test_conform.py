@@ -116,3 +116,14 @@ def test_rule_table_env_resolution(spark, small):
     assert len(rows) == 27 * 12 + 3 * 7
     assert {r.value for r in rows if r.field == "enriched_table_name"} >= {"shop.silver_prod.customers_silver"}
     assert not any("{env}" in (r.value or "") for r in rows if r.field in ("source_schema", "join_table"))
+
+
+def test_rule_table_from_header_csv(spark, tmp_path):
+    from strata.sources.rules import read_rule_csv
+    header = ("source_catalog,source_schema,source_table,source_column_name,source_field_type,target_catalog,"
+              "target_schema,target_table,target_column_name,partition_column,cast_type,struct_fields")
+    path = tmp_path / "rules.csv"
+    path.write_text(header + "\nshop,bronze_{env},raw,v,string,shop,silver_{env},t,v,ExtractedAt,INT,\n")
+    [only] = load_column_rules(read_rule_csv(spark, str(path)), "qa")
+    assert (only.source_schema, only.target_schema, only.cast_type, only.struct_fields) == (
+        "bronze_qa", "silver_qa", "INT", None)

@@ -30,3 +30,12 @@ def test_running_sum_and_max_match_brute_force(spark):
                 m = int(r.v) if m is None else max(m, int(r.v))
             expected[int(r.id)] = (s, m)
     assert got == expected
+
+
+def test_running_count_is_position_within_key(spark):
+    from strata.operators.running import running_count
+    df = spark.createDataFrame([(1, 5, "a"), (1, 3, "b"), (2, 1, "c"), (1, 9, "d"), (None, 2, "e")],
+                               "k int, t int, id string")
+    for distributed in (True, False):
+        got = {r.id: r.pos for r in running_count(df, ["k"], ["t", "id"], "pos", 3, distributed).collect()}
+        assert got == {"b": 1, "a": 2, "d": 3, "c": 1, "e": 1}
