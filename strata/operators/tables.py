@@ -50,14 +50,7 @@ def insert_overwrite(df: DataFrame, name: str) -> None:
 
     Columns are matched by position and cast to the table's types.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "static")
-    try:
-        df.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    df.write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
 
 
 def _staging_name(name: str) -> str:
@@ -172,14 +165,17 @@ def _merge_into(spark: SparkSession, name: str, current: DataFrame, winners: Dat
         *[F.when(has_new, new(c)).otherwise(old(c)).alias(c) if c in keys
           else F.when(take_new, new(c)).otherwise(old(c)).alias(c) for c in table_cols],
         F.when(has_new, new(PART_COLUMN)).otherwise(old(PART_COLUMN)).alias(PART_COLUMN))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Dynamic overwrite stages the new partitions and swaps them in at commit,
+    # so the job may read the partitions it replaces.  Spark's check for
+    # overwriting a table that is being read consults the session setting,
+    # so it is set around this write.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
     try:
-        # Dynamic overwrite stages the new partitions and swaps them in at
-        # commit, so the job may read the partitions it replaces.
-        merged.write.insertInto(name, overwrite=True)
+        merged.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.conf.set(key, previous)
 
 
 def read_keyed_table(spark: SparkSession, name: str) -> DataFrame:
