@@ -175,3 +175,10 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_monthly_trend(_t(spark, folder, "book_orders"), _t(spark, folder, "book_export_lines"))
+
+
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival monitoring of the country, currency and town feeds."""
+    return reports.feed_freshness({"country": _t(spark, folder, "country_feed"),
+                                   "currency": _t(spark, folder, "currency_feed"),
+                                   "towns": _t(spark, folder, "town_feed")})

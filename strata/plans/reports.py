@@ -433,3 +433,28 @@ def category_monthly_trend(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "category", "month", "units", "revenue",
         F.when(is_previous, prev_units).alias("prev_units"),
         F.when(is_previous, F.col("units") - prev_units).alias("units_change"))
+
+
+def feed_freshness(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per landed feed: its latest file (by arrival, then name), that file's arrival
+    time and row count, the number of files, and days since the file before it.
+
+    Rows collapse to one per (feed, file) in a partially combined aggregate
+    before the ordered window, which then holds one row per file.
+    """
+    files = None
+    for name, df in feeds.items():
+        part = df.select(F.lit(name).alias("feed"), "landing_file", "landed_at")
+        files = part if files is None else files.unionByName(part)
+    per_file = files.groupBy("feed", "landing_file").agg(
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows"))
+    ordered = Window.partitionBy("feed").orderBy("landed_at", "landing_file")
+    latest_first = Window.partitionBy("feed").orderBy(F.col("landed_at").desc(), F.col("landing_file").desc())
+    marked = (per_file
+              .withColumn("_prev", F.lag("landed_at").over(ordered))
+              .withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("feed")))
+              .withColumn("_rank", F.row_number().over(latest_first)))
+    gap = (F.unix_micros("landed_at") - F.unix_micros("_prev")) / F.lit(86_400_000_000.0)
+    return marked.filter(F.col("_rank") == 1).select(
+        "feed", F.col("landing_file").alias("latest_file"), "landed_at", "rows", "files",
+        gap.alias("days_since_previous"))
