@@ -182,3 +182,8 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return reports.feed_freshness({"country": _t(spark, folder, "country_feed"),
                                    "currency": _t(spark, folder, "currency_feed"),
                                    "towns": _t(spark, folder, "town_feed")})
+
+
+def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers inactive for more than 180 days before the latest order, with their country."""
+    return reports.customer_churn_flags(_t(spark, folder, "book_orders"), _t(spark, folder, "customer_records"))

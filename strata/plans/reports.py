@@ -458,3 +458,20 @@ def feed_freshness(feeds: dict[str, DataFrame]) -> DataFrame:
     return marked.filter(F.col("_rank") == 1).select(
         "feed", F.col("landing_file").alias("latest_file"), "landed_at", "rows", "files",
         gap.alias("days_since_previous"))
+
+
+CHURN_AFTER_DAYS = 180
+
+
+def customer_churn_flags(orders: DataFrame, records: DataFrame, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
+    """Per buyer of current orders: last order time, whole days between it and the
+    latest order time of all current orders, and whether that gap exceeds
+    ``after_days``; with the buyer's latest-profile country for per-country counts."""
+    current = current_orders(orders).filter(
+        F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
+    last = current.groupBy("customer_id").agg(F.max("order_timestamp").alias("_last"))
+    latest = current.agg(F.max("order_timestamp")).scalar()
+    inactive = F.floor((latest - F.col("_last")) / F.lit(86400)).cast("int")
+    return (last.join(buyer_countries(records), "customer_id", "left")
+            .select("customer_id", "country_key", epoch_seconds_to_timestamp("_last").alias("last_order"),
+                    inactive.alias("days_inactive"), (inactive > F.lit(after_days)).alias("churned")))

@@ -161,3 +161,20 @@ def test_distinct_rows_per_file_counts_exactly(spark, data_root):
     expected = {r.landing_file: r.n for r in orders.distinct().groupBy("landing_file")
                 .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == expected
+
+
+def test_customer_churn_flags(spark, medium):
+    orders = spark.read.parquet(f"{medium}/book_orders.parquet")
+    records = spark.read.parquet(f"{medium}/customer_records.parquet")
+    current = [r for r in current_orders(orders).collect()
+               if r.customer_id is not None and r.order_timestamp is not None]
+    latest = max(r.order_timestamp for r in current)
+    last = defaultdict(int)
+    for r in current:
+        last[r.customer_id] = max(last[r.customer_id], r.order_timestamp)
+    out = {r.customer_id: r for r in reports.customer_churn_flags(orders, records).collect()}
+    assert set(out) == set(last)
+    for cid, t in last.items():
+        days = (latest - t) // 86400
+        assert (out[cid].days_inactive, out[cid].churned) == (days, days > 180)
+        assert int(out[cid].last_order.timestamp()) == t
