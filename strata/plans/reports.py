@@ -470,7 +470,8 @@ def customer_churn_flags(orders: DataFrame, records: DataFrame, after_days: int
     current = current_orders(orders).filter(
         F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
     last = current.groupBy("customer_id").agg(F.max("order_timestamp").alias("_last"))
-    latest = current.agg(F.max("order_timestamp")).scalar()
+    # The latest of the buyers' last orders is the latest order overall.
+    latest = last.agg(F.max("_last")).scalar()
     inactive = F.floor((latest - F.col("_last")) / F.lit(86400)).cast("int")
     return (last.join(buyer_countries(records), "customer_id", "left")
             .select("customer_id", "country_key", epoch_seconds_to_timestamp("_last").alias("last_order"),
