@@ -178,3 +178,20 @@ def test_customer_churn_flags(spark, medium):
         days = (latest - t) // 86400
         assert (out[cid].days_inactive, out[cid].churned) == (days, days > 180)
         assert int(out[cid].last_order.timestamp()) == t
+
+
+def test_reports_do_not_depend_on_session_time_zone(spark, small):
+    orders = spark.read.parquet(f"{small}/book_orders.parquet")
+
+    def run():
+        daily = sorted(tuple(r) for r in reports.daily_order_stats(orders).collect())
+        cohorts = sorted(tuple(r) for r in reports.monthly_cohort_retention(orders).collect())
+        return daily, cohorts
+
+    in_utc = run()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert run() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
