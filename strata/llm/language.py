@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 128
 HIDDEN = 8
+PARTS = 60
 UNKNOWN = "und"
 
 
@@ -58,15 +59,20 @@ class Network:
     def probabilities(self, symbols: np.ndarray, traces: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each position's probability for each language, and the states."""
         traces = traces if traces is not None else {"f": None, "b": None}
-        states = np.concatenate([self._run(symbols, way, traces[way]) for way in "fb"], axis=2)
-        scores = states @ self.p["out"] + self.p["bias"]
-        scores = np.exp(scores - scores.max(2, keepdims=True))
-        return scores / scores.sum(2, keepdims=True), states
+        states = [self._run(symbols, way, traces[way]) for way in "fb"]
+        out, h = self.p["out"], self.hidden
+        # With languages first, sums and maxima over them run along whole rows.
+        scores = np.stack([states[0] @ out[:h, c] + states[1] @ out[h:, c] + self.p["bias"][c] for c in range(out.shape[1])])
+        scores -= scores.max(0)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(0)
+        return scores, states
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The slope of the mean log loss over all positions that are not padding."""
         traces = {"f": [], "b": []}
         p, states = self.probabilities(symbols, traces)
+        p, states = np.moveaxis(p, 0, 2), np.concatenate(states, axis=2)
         real = (symbols < 256)[:, :, None]
         p[:, np.arange(len(labels)), labels] -= 1
         error = (p * real / max(1, real.sum())).astype("f4")
@@ -126,7 +132,7 @@ def pooled(network: Network, texts: list[str | None], classes: int, at_once: int
     for i in range(0, len(windows), at_once):
         symbols = np.ascontiguousarray(windows[i:i + at_once].T)
         p = network.probabilities(symbols)[0]
-        np.add.at(total, owners[i:i + at_once], np.einsum("tnc,tn->nc", p, (symbols < 256).astype("f4")))
+        np.add.at(total, owners[i:i + at_once], (p * (symbols < 256)).sum(1).T)
     return total / np.maximum(total.sum(1, keepdims=True), 1e-9)
 
 
@@ -139,8 +145,10 @@ def train(documents: DataFrame, learnable: Column, sample: int = 900) -> tuple[N
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & learnable)
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     ranked = labelled.select("lang", F.substring("text", place, F.lit(WINDOW)).alias("text"), F.xxhash64("doc_id", "text").alias("turn"))
-    ranked = ranked.groupBy("lang", "turn").agg(F.min("text").alias("text")).selectExpr(
-        "lang", "text", "row_number() OVER (PARTITION BY lang ORDER BY turn) AS n").where(F.col("n") <= sample)
+    # A common language is dealt over many groups, each giving a few texts.
+    order = Window.partitionBy("lang", F.pmod("turn", F.lit(PARTS))).orderBy("turn")
+    ranked = ranked.groupBy("lang", "turn").agg(F.min("text").alias("text")).withColumn("n", F.row_number().over(order)).where(
+        F.col("n") <= max(1, sample // PARTS))
     rows = sorted((row["lang"], row["text"]) for row in ranked.collect())
     languages = sorted({lang for lang, _ in rows})
     if not languages:
