@@ -41,11 +41,11 @@ def start_weights(seed: int = 0) -> dict[str, np.ndarray]:
 
 def contexts(tokens: np.ndarray) -> np.ndarray:
     """The classes around every position of one document, padded at its ends."""
-    padded = np.concatenate([np.full(REACH, PAD), tokens, np.full(REACH, PAD)])
+    padded = np.concatenate([np.full(REACH, PAD, "i2"), tokens, np.full(REACH, PAD, "i2")])
     return np.stack([padded[REACH + i:REACH + i + len(tokens)] for i in OFFSETS], axis=1)
 
 
-def log_probabilities(weights: dict[str, np.ndarray], around: np.ndarray, tokens: np.ndarray, at_once: int = 4096) -> np.ndarray:
+def log_probabilities(weights: dict[str, np.ndarray], around: np.ndarray, tokens: np.ndarray, at_once: int = 1024) -> np.ndarray:
     """The log probability of every token given its context."""
     out = np.empty(len(tokens), "f4")
     for i in range(0, len(tokens), at_once):
@@ -106,7 +106,7 @@ def tokenise(documents: DataFrame, known: dict[str, int]) -> DataFrame:
     return documents.select("doc_id", F.pandas_udf(classes, "binary")("text").alias("tokens"))
 
 
-def train(encoded: DataFrame, rounds: int = 3, stride: int = 24, rate: float = 0.5) -> dict[str, np.ndarray]:
+def train(encoded: DataFrame, rounds: int = 3, stride: int = 48, rate: float = 0.5) -> dict[str, np.ndarray]:
     """Weights learnt from every ``stride``-th window of all documents, other windows in each round."""
     weights = start_weights()
     shapes = {name: w.shape for name, w in weights.items()}
@@ -117,7 +117,7 @@ def train(encoded: DataFrame, rounds: int = 3, stride: int = 24, rate: float = 0
             for batch in batches:
                 near, right = [], []
                 for data in batch["tokens"]:
-                    tokens = np.frombuffer(data, "u1").astype("i8")
+                    tokens = np.frombuffer(data, "u1").astype("i2")
                     picked = slice((turn * 7 + len(tokens)) % stride, None, stride)
                     near.append(contexts(tokens)[picked])
                     right.append(tokens[picked])
@@ -160,7 +160,7 @@ def score(documents: DataFrame) -> DataFrame:
 
     def sums(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            tokens = [np.frombuffer(data, "u1").astype("i8") for data in batch]
+            tokens = [np.frombuffer(data, "u1").astype("i2") for data in batch]
             ends = np.cumsum([0, *map(len, tokens)])
             around = np.concatenate([contexts(t) for t in tokens])
             logs = log_probabilities(weights, around, np.concatenate(tokens))
