@@ -43,7 +43,7 @@ def training_rows(documents: DataFrame, labels: DataFrame, learnable: Column, sa
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & learnable)
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     texts = documents.select("doc_id", "text").where(F.length("text") > 0)
-    return texts.join(chosen, "doc_id").groupBy(F.xxhash64("text").alias("body")).agg(
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64("text").alias("body")).agg(
         F.first("text").alias("text"), F.max("toxic").alias("toxic"))
 
 
