@@ -21,7 +21,7 @@ SPLIT_PATTERN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 NO_RANK = 2**31 - 1
 RANK_SLOTS = 1 << 16
 WORD_SLOTS = 1 << 18
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
