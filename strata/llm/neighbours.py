@@ -1,7 +1,7 @@
 """Approximate nearest neighbours with a hash-prefix forest.
 
 Every vector gets a long string of hash bits per tree, one bit for the side of a
-random hyperplane that it lies on; a tree is the sorted array of these strings.
+random hyperplane through the shard's centre that it lies on; a tree is the sorted array of these strings.
 A query descends to the longest prefix that its own string shares with any in
 the array.  It then ascends in all trees at once, one bit at a time, until the
 matching ranges hold enough candidates, whose exact distances decide.
@@ -38,13 +38,14 @@ class Forest:
 
     def __init__(self, vectors: np.ndarray, trees: int = TREES, bits: int = BITS):
         self.vectors, self.trees, self.bits = vectors, trees, bits
-        strings = hash_strings(vectors, trees, bits)
+        self.centre = vectors.mean(0)
+        strings = hash_strings(vectors - self.centre, trees, bits)
         self.order = np.argsort(strings, axis=0, kind="stable")
         self.sorted = np.take_along_axis(strings, self.order, axis=0)
 
     def candidates(self, queries: np.ndarray, at_least: int) -> Iterator[np.ndarray]:
         """For each query, the rows that share the longest prefixes with it, ``at_least`` or all."""
-        strings = hash_strings(queries, self.trees, self.bits)
+        strings = hash_strings(queries - self.centre, self.trees, self.bits)
         depths = np.arange(self.bits, -1, -1)
         low = np.empty((len(queries), self.trees, len(depths)), "i4")
         high = np.empty_like(low)

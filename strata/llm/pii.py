@@ -72,6 +72,7 @@ def confirmed(kind: str, value: Column) -> Column:
 
 
 # Yes-or-no features of a candidate with its ``value``, 16 characters ``before`` and 2 ``after`` it.
+# None tells of digits close by: there the strict patterns fail, and the trees would learn that they do.
 FEATURES = {
     "plus": lambda c: c["value"].startswith("+"),
     "brackets": lambda c: c["value"].contains("("),
@@ -82,7 +83,6 @@ FEATURES = {
     "checked": lambda c: c["checked"],
     "word_before": lambda c: c["before"].rlike(r"[\p{L}0-9_]$"),
     "word_after": lambda c: c["after"].rlike(r"^[\p{L}0-9_]"),
-    "digit_near": lambda c: c["before"].rlike("[0-9][^A-Za-z0-9]?$") | c["after"].rlike("^[^A-Za-z0-9]?[0-9]"),
     "named": lambda c: c["before"].rlike("(?i)(mail|phone|tel|fax|call|card|visa|ip|address|contact)"),
 }
 
