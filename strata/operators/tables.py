@@ -93,14 +93,27 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
 
 
+BUCKETS_PROPERTY = "strata.buckets"
+
+
+def table_buckets(spark: SparkSession, name: str) -> int:
+    """How many hash buckets a keyed table was created with."""
+    return int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{BUCKETS_PROPERTY}')").first()["value"])
+
+
 def create_keyed_table(spark: SparkSession, name: str, schema: T.StructType,
-                       part_type: T.DataType = T.IntegerType()) -> None:
+                       part_type: T.DataType = T.IntegerType(), buckets: int | None = None) -> None:
     """An empty table laid out in partitions by a value derived from its key.
 
-    Upserts then rewrite only the partitions a batch touches.
+    Upserts then rewrite only the partitions a batch touches.  ``buckets``
+    (default: the session's shuffle partitions) is kept with the table: a key
+    must hash to the same bucket for as long as the table lives, whatever
+    lands later and on whichever cluster.  Choose it for the table's final size.
     """
     empty = spark.createDataFrame([], schema).withColumn(PART_COLUMN, F.lit(None).cast(part_type))
     replace_table(empty, name, partition_by=PART_COLUMN)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
 
 
 def batch_winners(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -117,8 +130,7 @@ def batch_winners(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str],
            replaces: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-           order: Sequence[Column] | None, partition: Column,
-           partition_values: Sequence | None = None) -> None:
+           order: Sequence[Column] | None, partition: Column) -> None:
     """Merge ``batch`` into a keyed table in place, in one write.
 
     Within the batch the first row per key by ``order`` competes (``order``
@@ -173,7 +185,8 @@ def _merge_into(spark: SparkSession, name: str, current: DataFrame, winners: Dat
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        merged.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        # Each partition's rows meet in one task (large ones are split again), so it gets few files.
+        merged.hint("rebalance", PART_COLUMN).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 

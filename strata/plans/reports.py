@@ -25,7 +25,6 @@ from strata.operators.dedupe import first_per_key_by_max, latest_per_key
 from strata.operators.enrich import join_chain
 from strata.operators.orders import current_orders, order_lines
 from strata.operators.running import running_aggregate, running_aggregates
-from strata.operators.sizes import is_small
 
 
 def catalog_of(lines: DataFrame) -> DataFrame:
@@ -163,7 +162,7 @@ def orphan_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     missing = per_order_book.join(known, "book_id", "left_anti")
     return missing.groupBy("book_id").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("units").cast("bigint").alias("units"),
-        F.countDistinct("order_id").alias("orders"))
+        F.count(F.lit(1)).alias("orders"))
 
 
 def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
@@ -171,13 +170,13 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
     current = current_orders(orders).filter(
         F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
     active = current.select("customer_id", utc_month_from_epoch("order_timestamp").alias("month")).distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    joined = active.join(cohorts, "customer_id")
-    months_since = F.months_between("month", "cohort_month").cast("int")
-    activity = joined.groupBy("cohort_month", months_since.alias("months_since")).agg(
-        F.count(F.lit(1)).alias("active"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return activity.join(sizes, "cohort_month").select("cohort_month", "months_since", "active", "cohort_size")
+    # A buyer has one row per month here, and a cohort one per later month, so both windows stay small.
+    cohort = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort_month")
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    activity = (active.select("month", cohort).groupBy("cohort_month", months_since)
+                .agg(F.count(F.lit(1)).alias("active")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return activity.select("cohort_month", "months_since", "active", size.alias("cohort_size"))
 
 
 def _pairs(ids: Column) -> Column:
@@ -195,50 +194,23 @@ def _pair_counts(sets: DataFrame) -> DataFrame:
             .select("p.book_a", "p.book_b").groupBy("book_a", "book_b").agg(F.count(F.lit(1)).alias("orders")))
 
 
-PAIR_SEED_BOOKS = 32
-BROADCAST_CANDIDATES_MAX = 200_000
-
-
-def book_pair_counts(orders: DataFrame, k: int = 100, prune: bool | None = None) -> DataFrame:
+def book_pair_counts(orders: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent pairs of different books bought in one current order.
 
     Pairs are formed inside each order's row with array functions (no
     self-join) and counted with a partially combined aggregate; the top-k
-    keeps k rows per task.  On large inputs (``prune`` None decides by the
-    input's estimated size) only books that can still make the top k are
-    paired, exactly: pairs among the most frequent books give a lower bound
-    L on the k-th largest pair count, and a pair can reach L only if both of
-    its books are in at least L orders.
+    keeps k rows per task.
     """
     ids = F.array_sort(F.array_distinct(F.filter(F.transform("books", lambda b: b["book_id"]),
                                                  lambda x: x.isNotNull())))
     sets = current_orders(orders).select("order_id", ids.alias("_ids")).filter(F.size("_ids") >= 2)
-    if prune is None:
-        prune = not is_small(orders)
-    counts = _pruned_pair_counts(sets, k) if prune else _pair_counts(sets)
+    counts = _pair_counts(sets)
     order = [F.col("orders").desc(), F.col("book_a").asc(), F.col("book_b").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "book_a", "book_b", "orders")
 
 
-def _pruned_pair_counts(sets: DataFrame, k: int) -> DataFrame:
-    """Pair counts restricted to books that can reach the k-th largest count."""
-    sets = sets.checkpoint(eager=True)
-    freq = sets.select(F.explode("_ids").alias("book_id")).groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
-    seeds = [r.book_id for r in freq.orderBy(F.col("n").desc(), "book_id").limit(PAIR_SEED_BOOKS).collect()]
-    seed_sets = sets.select(F.array_intersect("_ids", F.array(*[F.lit(b) for b in seeds])).alias("_ids"))
-    seed_top = _pair_counts(seed_sets).orderBy(F.col("orders").desc()).limit(k).collect()
-    bound = seed_top[-1].orders if len(seed_top) == k else 1
-    candidates = freq.filter(F.col("n") >= bound).select("book_id")
-    if candidates.count() <= BROADCAST_CANDIDATES_MAX:
-        candidates = F.broadcast(candidates)
-    kept = (sets.select("order_id", F.explode("_ids").alias("book_id"))
-            .join(candidates, "book_id", "left_semi")
-            .groupBy("order_id").agg(F.array_sort(F.collect_list("book_id")).alias("_ids")))
-    return _pair_counts(kept)
-
-
 def revenue_rollup_country_category(orders: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
     """Line revenue and units by buyer country and category, with per-country
     subtotals (category_total) and a grand total (both flags)."""
@@ -307,12 +279,14 @@ def sample_orders_by_month(orders: DataFrame, seed: str = "42", fraction: float
 
 
 def order_lines_enriched(orders: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per line of every current order with catalog attributes and the buyer's country."""
-    current = current_orders(orders)
-    exploded = order_lines(current, "order_id", "customer_id", "order_timestamp")
+    """One row per line of every current order with catalog attributes and the buyer's country.
+
+    The country joins whole orders, so a large buyer's lines are not gathered by buyer.
+    """
+    current = current_orders(orders).join(buyer_countries(records), "customer_id", "left")
+    exploded = order_lines(current, "order_id", "customer_id", "order_timestamp", "country_key")
     catalog = catalog_of(lines).select("book_id", "title", "category", F.col("price").alias("list_price"))
     return (exploded.join(catalog, "book_id", "left")
-            .join(buyer_countries(records), "customer_id", "left")
             .select("order_id", "line_no", "customer_id",
                     epoch_seconds_to_timestamp("order_timestamp").alias("order_time"),
                     "book_id", "quantity", "subtotal", "title", "category", "list_price", "country_key"))

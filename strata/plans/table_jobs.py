@@ -14,7 +14,6 @@ from pyspark.sql.utils import AnalysisException
 
 from strata.operators import books, customers, fill, orders
 from strata.operators.conform import STAMP_COLUMN, conform_table
-from strata.operators.sizes import all_buckets_if_few, bucket_count
 from strata.operators.tables import (
     batch_winners,
     create_keyed_table,
@@ -23,11 +22,13 @@ from strata.operators.tables import (
     replace_table,
     rewrite_in_place,
     save_table,
+    table_buckets,
     upsert,
 )
 from strata.plans import layers, reports, shop
 from strata.sources.files import read_dataset
 from strata.sources.rules import load_column_rules, load_join_rules, resolve_rule_environment
+from strata.streaming.jobs import customer_order, customer_replaces
 
 AS_OF = shop.DEFAULT_AS_OF
 ENV = shop.DEFAULT_ENV
@@ -232,7 +233,7 @@ def quarantine_book_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = _t(spark, folder, "book_export_lines")
     parsed = books.parse_export_lines(lines).cache()
     replace_table(books.valid_books(parsed).select("export_file", "line_no", *books.BOOK_FIELDS),
-                  ns.table("bronze_dev", "books_valid"))
+                  ns.table("bronze_dev", "books"))
     replace_table(books.quarantined_lines(lines, parsed), ns.table("bronze_dev", "books_quarantine"))
     return books.line_validity(parsed)
 
@@ -289,7 +290,7 @@ def save_table_modes(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- merges
 
 def _merge_files(spark: SparkSession, rows: DataFrame, file_col: str, files: list[str], name: str,
-                 keys: list[str], replaces, order, buckets: int) -> DataFrame:
+                 keys: list[str], replaces, order, buckets: int | None) -> DataFrame:
     """Apply each file's rows to a keyed table, one file at a time, in the given order.
 
     Each file's competing row per key is chosen once for all files up front
@@ -297,36 +298,28 @@ def _merge_files(spark: SparkSession, rows: DataFrame, file_col: str, files: lis
     file, so each step reads one file's partition and merges it directly.
     """
     staged = name.rstrip("`") + "__landed`"
-    replace_table(batch_winners(rows, [file_col, *keys], order), staged, partition_by=file_col)
-    create_keyed_table(spark, name, rows.schema)
-    every_bucket = all_buckets_if_few(buckets)
+    replace_table(batch_winners(rows, [file_col, *keys], order).hint("rebalance", file_col), staged, partition_by=file_col)
+    create_keyed_table(spark, name, rows.schema, buckets=buckets)
+    bucket = key_bucket(keys, table_buckets(spark, name))
     for f in files:
         batch = spark.table(staged).filter(F.col(file_col) == F.lit(f)).select(*rows.columns)
-        upsert(spark, name, batch, keys, replaces, None, key_bucket(keys, buckets), every_bucket)
+        upsert(spark, name, batch, keys, replaces, None, bucket)
     spark.sql(f"DROP TABLE IF EXISTS {staged}")
     return read_keyed_table(spark, name)
 
 
-def customer_replaces(new, old):
-    return old("updated").isNull() | F.coalesce(new("updated") > old("updated"), F.lit(False))
-
-
-def customer_order():
-    return [F.col("updated").desc_nulls_last()]
-
-
 def merge_customer_updates(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Apply the customer export files one at a time, in file order, to a keyed table."""
     records = _t(spark, folder, "customer_records")
     files = sorted(r[0] for r in records.select("source_file").distinct().collect())
     ns = shop.run_namespace(spark)
-    n = buckets or bucket_count(records)
     return _merge_files(spark, records, "source_file", files, ns.table("silver_dev", "customers_current"),
-                        ["customer_id"], customer_replaces, customer_order(), n)
+                        ["customer_id"], customer_replaces, customer_order(), buckets)
 
 
 def order_replaces(new, old):
-    return F.coalesce(new("landed_at") >= old("landed_at"), F.lit(False))
+    """A delivery replaces one that arrived before it, or in the same file; names order files that arrived together."""
+    return F.struct(new("landed_at"), new("landing_file")) >= F.struct(old("landed_at"), old("landing_file"))
 
 
 def order_order():
@@ -339,6 +332,5 @@ def merge_order_redeliveries(spark: SparkSession, folder: str, buckets: int | No
     arrivals = rows.groupBy("landing_file").agg(F.max("landed_at").alias("t")).collect()
     files = [r["landing_file"] for r in sorted(arrivals, key=lambda r: (r["t"], r["landing_file"]))]
     ns = shop.run_namespace(spark)
-    n = buckets or bucket_count(rows)
     return _merge_files(spark, rows, "landing_file", files, ns.table("silver_dev", "orders_current"),
-                        ["order_id"], order_replaces, order_order(), n)
+                        ["order_id"], order_replaces, order_order(), buckets)

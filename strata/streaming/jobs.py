@@ -21,13 +21,13 @@ from strata.functions.columns import (
     utc_date_from_timestamp,
 )
 from strata.operators.conform import STAMP_COLUMN, conform
-from strata.operators.sizes import all_buckets_if_few, bucket_count
 from strata.operators.tables import (
     PART_COLUMN,
     create_keyed_table,
     key_bucket,
     read_keyed_table,
     replace_table,
+    table_buckets,
     upsert,
 )
 from strata.sources.rules import ColumnRule
@@ -100,22 +100,21 @@ def _refreshed(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _ensure_keyed_table(spark: SparkSession, table: str, schema: T.StructType,
-                        part_type: T.DataType = T.IntegerType()) -> None:
+                        part_type: T.DataType = T.IntegerType(), buckets: int | None = None) -> None:
     if not spark.catalog.tableExists(table.replace("`", "")):
-        create_keyed_table(spark, table, schema, part_type)
+        create_keyed_table(spark, table, schema, part_type, buckets)
 
 
 def merge_each_batch(table: str, keys: Sequence[str],
                      replaces: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
-                     order: Callable[[], Sequence[Column]], partition: Callable[[], Column],
-                     partition_values: Sequence | None = None):
+                     order: Callable[[], Sequence[Column]], partition: Callable[[], Column]):
     """A foreachBatch function that upserts each micro-batch into a keyed table.
 
     The upsert is deterministic, so a batch replayed after a failure leaves
     the table as it was.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch, keys, replaces, order(), partition(), partition_values)
+        upsert(batch.sparkSession, table, batch, keys, replaces, order(), partition())
     return merge
 
 
@@ -260,8 +259,8 @@ def stream_daily_book_units(spark: SparkSession, landing: str, table: str, check
 
 
 def customer_replaces(new, old) -> Column:
-    """A record replaces the stored one when it is newer, or the stored time is unknown."""
-    return old("updated").isNull() | F.coalesce(new("updated") > old("updated"), F.lit(False))
+    """A dated record replaces an older or undated one; so applying a file again changes nothing."""
+    return new("updated").isNotNull() & (old("updated").isNull() | (new("updated") > old("updated")))
 
 
 def customer_order() -> list[Column]:
@@ -277,17 +276,15 @@ def stream_customer_upsert(spark: SparkSession, landing: str, table: str, checkp
     """Merge customer export files into the current-customer table, batch by batch.
 
     The files are read with the declared record layout: a file in which a
-    field happens to be null everywhere still yields that column.  The
-    table's bucket count follows the size of what has landed when the table
-    is first created.
+    field happens to be null everywhere still yields that column.
+    ``buckets`` counts only when the table is first created.
     """
     declared = T.StructType.fromDDL(schema)
-    buckets = buckets or bucket_count(spark.read.schema(declared).json(landing))
     records = _stream(spark, landing, declared, fmt="json", max_files_per_trigger=max_files_per_trigger)
-    _ensure_keyed_table(spark, table, records.schema)
+    _ensure_keyed_table(spark, table, records.schema, buckets=buckets)
+    stored = table_buckets(spark, table)
     merge = merge_each_batch(table, ["customer_id"], customer_replaces, customer_order,
-                             lambda: key_bucket(["customer_id"], buckets),
-                             all_buckets_if_few(buckets))
+                             lambda: key_bucket(["customer_id"], stored))
     _run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
     return _refreshed(spark, table)
 

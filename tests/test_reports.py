@@ -18,7 +18,7 @@ def orders_frame(spark, rows):
 
 def test_book_pairs_match_brute_force(spark, small):
     orders = spark.read.parquet(f"{small}/book_orders.parquet")
-    got = [tuple(r) for r in reports.book_pair_counts(orders, prune=True).collect()]
+    got = [tuple(r) for r in reports.book_pair_counts(orders).collect()]
     counts = Counter()
     for r in current_orders(orders).collect():
         ids = sorted({b.book_id for b in (r.books or []) if b.book_id is not None})
@@ -150,8 +150,7 @@ def test_book_pairs_pruning_is_exact(spark):
     for k in (1, 5, 40):
         ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:k]
         expected = [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(ranked)]
-        for prune in (True, False):
-            assert [tuple(r) for r in reports.book_pair_counts(orders, k, prune).collect()] == expected
+        assert [tuple(r) for r in reports.book_pair_counts(orders, k).collect()] == expected
 
 
 def test_distinct_rows_per_file_counts_exactly(spark, data_root):

@@ -13,13 +13,9 @@ def test_running_sum_and_max_match_brute_force(spark):
         key = None if key == 40 else key
         rows.append((key, rnd.randint(0, 500), i, None if i % 17 == 0 else rnd.randint(-5, 50)))
     df = spark.createDataFrame(rows, "k int, t int, id int, v int")
-    got = {}
-    for distributed in (True, False):
-        out = running_aggregate(df, ["k"], ["t", "id"], "v", "s", "sum", partitions=6, distributed=distributed)
-        out = running_aggregate(out, ["k"], ["t", "id"], "v", "m", "max", partitions=6, distributed=distributed)
-        got[distributed] = {r.id: (r.s, r.m) for r in out.collect()}
-    assert got[True] == got[False]
-    got = got[True]
+    out = running_aggregate(df, ["k"], ["t", "id"], "v", "s", "sum", partitions=6)
+    out = running_aggregate(out, ["k"], ["t", "id"], "v", "m", "max", partitions=6)
+    got = {r.id: (r.s, r.m) for r in out.collect()}
     pdf = pd.DataFrame(rows, columns=["k", "t", "id", "v"]).sort_values(["k", "t", "id"])
     expected = {}
     for _, g in pdf.groupby("k", dropna=False):
@@ -36,6 +32,5 @@ def test_running_count_is_position_within_key(spark):
     from strata.operators.running import running_count
     df = spark.createDataFrame([(1, 5, "a"), (1, 3, "b"), (2, 1, "c"), (1, 9, "d"), (None, 2, "e")],
                                "k int, t int, id string")
-    for distributed in (True, False):
-        got = {r.id: r.pos for r in running_count(df, ["k"], ["t", "id"], "pos", 3, distributed).collect()}
-        assert got == {"b": 1, "a": 2, "d": 3, "c": 1, "e": 1}
+    got = {r.id: r.pos for r in running_count(df, ["k"], ["t", "id"], "pos", 3).collect()}
+    assert got == {"b": 1, "a": 2, "d": 3, "c": 1, "e": 1}

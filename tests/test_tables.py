@@ -12,6 +12,7 @@ from strata.operators.tables import (
     replace_table,
     rewrite_in_place,
     save_table,
+    table_buckets,
     upsert,
 )
 
@@ -83,3 +84,48 @@ def test_upsert_rules_and_replay(spark, db):
         "a": (3, "a3"), "b": (1, "b1"), "c": (1, "c1"), None: (6, "n6")}
     before = apply([])
     assert apply([("b", 1, "b1"), ("c", 1, "c1")]) == before
+
+
+def test_bucket_count_stays_with_the_table(spark, db):
+    name = f"{db}.b"
+    create_keyed_table(spark, name, spark.createDataFrame([], "k bigint, v int").schema, buckets=3)
+    for landed in range(2):
+        batch = spark.createDataFrame([(k, landed) for k in range(50)], "k bigint, v int")
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(5 + landed))
+        try:
+            upsert(spark, name, batch, ["k"], lambda new, old: new("v") > old("v"), None, key_bucket(["k"], table_buckets(spark, name)))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert sorted(tuple(r) for r in read_keyed_table(spark, name).collect()) == [(k, 1) for k in range(50)]
+
+
+def test_upsert_writes_few_files(spark, db):
+    name = f"{db}.f"
+    create_keyed_table(spark, name, spark.createDataFrame([], "k bigint").schema, buckets=4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        upsert(spark, name, spark.range(1000).withColumnRenamed("id", "k"), ["k"], lambda new, old: old("k").isNull(), None, key_bucket(["k"], 4))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.table(name).inputFiles()) == 4
+
+
+def test_applying_a_file_again_changes_nothing(spark, db):
+    from strata.plans.table_jobs import customer_order, customer_replaces, order_order, order_replaces
+
+    def run(table, schema, key, replaces, order, files):
+        name = f"{db}.{table}"
+        create_keyed_table(spark, name, spark.createDataFrame([], schema).schema, buckets=2)
+        states = []
+        for rows in files:
+            upsert(spark, name, spark.createDataFrame(rows, schema), [key], replaces, order, key_bucket([key], 2))
+            states.append(sorted(map(tuple, read_keyed_table(spark, name).collect())))
+        return states
+
+    a, b = [(1, None, "a"), (2, 5, "a")], [(1, None, "b"), (2, 6, "b")]
+    _, second, third = run("c", "customer_id bigint, updated int, v string", "customer_id", customer_replaces, customer_order(), [a, b, a])
+    assert second == third == [(1, None, "a"), (2, 6, "b")]
+    a, b = [(1, 7, "file-a", 1)], [(1, 7, "file-b", 2)]
+    _, second, third = run("o", "order_id bigint, landed_at int, landing_file string, v int", "order_id", order_replaces, order_order(), [a, b, a])
+    assert second == third == [(1, 7, "file-b", 2)]
