@@ -153,7 +153,8 @@ def mix(documents: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS) ->
     planned = planned.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "body").orderBy("number", "end")))
     packed = documents.select(F.struct("*").alias("row"), F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("body"))
     packed = packed.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "body").orderBy(F.col("row.source").asc_nulls_last())))
-    same = packed["doc_id"].eqNullSafe(planned["doc_id"]) & (packed["body"] == planned["body"]) & (packed["copy"] == planned["copy"])
+    planned = planned.select(F.col("doc_id").alias("of_doc"), F.col("body").alias("of_body"), F.col("copy").alias("of_copy"), "size", "parts")
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("body") == F.col("of_body")) & (F.col("copy") == F.col("of_copy"))
     joined = packed.join(planned, same).select("row", "size", "parts")
     words = F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
 
