@@ -111,9 +111,9 @@ def test_personal_data(docs, empty):
 
 def test_personal_data_that_runs_into_its_neighbour_is_learnt(spark):
     # Made-up numbers; the last text's card hides its phone number from the strict pattern.
-    rows = [(i, f"text {i} call +1 (555) 010-{1000 + i} soon") for i in range(60)] + [(99, "so call +1 (555) 010-9999 4111111111111111 here")]
+    rows = [(i, f"text {i} call +1 (555) 010-{1000 + i} soon") for i in range(300)] + [(999, "so call +1 (555) 010-9999 4111111111111111 here")]
     found = pii.detect(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    text = found.where("doc_id = 99").select(pii.listed("base"), pii.listed("spans")).first()
+    text = found.where("doc_id = 999").select(pii.listed("base"), pii.listed("spans")).first()
     assert text[0] == "" and "phone:8:25" in text[1]
     redacted = pii.redact(F.lit("a b@c.de f"), F.expr("array(named_struct('start', 2, 'kind', 0, 'end', 8))"))
     assert spark.range(1).select(redacted).first()[0] == "a [email] f"
