@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
 
-# Rule name: whether the measured document fails it.  A rule's place gives its bit.
+# Rule name: whether a document with these measurements fails it.  A rule's place gives its bit.
 RULES = {
-    "few_words": "n_words < 10",
-    "repeated_passages": "100 * n_repeat_words > 20 * n_words",
-    "many_symbols": "10 * n_symbols > n_words",
-    "stuttering": "5 * n_stutters > n_words",
-    "repeated_lines": "2 * n_dup_lines > n_lines",
-    "odd_word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
+    "few_words": lambda m: m["n_words"] < 10,
+    "repeated_passages": lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"],
+    "many_symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "stuttering": lambda m: 5 * m["n_stutters"] > m["n_words"],
+    "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
+    "odd_word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
 }
 BASE = ("few_words", "repeated_passages")
 # Policies by version: the rules that each enforces.
@@ -63,22 +63,27 @@ def ledger(documents: DataFrame, carry: str = "doc_id") -> DataFrame:
     stutters = F.regexp_extract_all("words", F.lit(rf"(?<![^ ])({word}) (?=\1(?![^ ]))"), F.lit(0))
     chars = F.length(F.replace("words", F.lit(" "), F.lit("")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    measured = spaced.select(
-        carry,
+    line_counts = F.get(F.transform(F.array(lines), lambda x: F.struct(
+        F.size(x).cast("bigint").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("repeated"))), F.lit(0))
+    repeated = F.transform(F.array(windows), lambda x: F.when(F.size(F.array_distinct(x)) < F.size(x), _covered(x, 5)).otherwise(0))
+    measured = F.struct(
         F.when(F.col("words") == "", 0).otherwise(F.length("words") - chars + 1).cast("bigint").alias("n_words"),
         chars.cast("bigint").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", "[#*$%&|<>]", ""))).cast("bigint").alias("n_symbols"),
-        F.get(F.transform(F.array(lines), lambda x: F.struct(
-            F.size(x).cast("bigint").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("dup"))), F.lit(0)).alias("lines"),
-        F.get(F.transform(F.array(windows), lambda x: F.when(F.size(F.array_distinct(x)) < F.size(x), _covered(x, 5)).otherwise(0)),
-              F.lit(0)).cast("bigint").alias("n_repeat_words"),
+        line_counts.alias("lines"), F.get(repeated, F.lit(0)).cast("bigint").alias("n_repeat_words"),
         F.size(stutters).cast("bigint").alias("n_stutters"))
-    flat = measured.select(carry, "n_words", "word_chars", "n_symbols", F.col("lines.dup").alias("n_dup_lines"),
-                           F.col("lines.n").alias("n_lines"), "n_repeat_words", "n_stutters")
-    failures = F.lit(0)
-    for bit, rule in enumerate(RULES.values()):
-        failures = failures.bitwiseOR(F.when(F.expr(rule), 1 << bit).otherwise(0))
-    return flat.select("*", failures.alias("failures"))
+
+    def flat(m: Column) -> Column:
+        return F.struct(*[m[name].alias(name) for name in ("n_words", "word_chars", "n_symbols")], m["lines"]["repeated"].alias("n_dup_lines"),
+                        m["lines"]["n"].alias("n_lines"), m["n_repeat_words"].alias("n_repeat_words"), m["n_stutters"].alias("n_stutters"))
+
+    def judged(m: Column) -> Column:
+        bits = [F.when(fails(m), 1 << bit).otherwise(0) for bit, fails in enumerate(RULES.values())]
+        return m.withField("failures", sum(bits[1:], bits[0]))
+
+    # Bound like this, a text is measured once even where a filter on the failures is pushed down to it.
+    ledger = F.get(F.transform(F.transform(F.array(measured), flat), judged), F.lit(0))
+    return spaced.select(carry, ledger.alias("measured")).select(carry, "measured.*")
 
 
 def passes(policy: int = 2, failures: str | Column = "failures") -> Column:
