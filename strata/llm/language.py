@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 128
 HIDDEN = 8
-PARTS = 60
+PARTS = 300
 UNKNOWN = "und"
 
 
