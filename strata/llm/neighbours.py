@@ -1,7 +1,8 @@
 """Approximate nearest neighbours with a hash-prefix forest.
 
 Every vector gets a long string of hash bits per tree, one bit for the side of a
-random hyperplane through the shard's centre that it lies on; a tree is the sorted array of these strings.
+random hyperplane through the shard's centre that it lies on; a tree is the
+sorted array of these strings.
 A query descends to the longest prefix that its own string shares with any in
 the array.  It then ascends in all trees at once, one bit at a time, until the
 matching ranges hold enough candidates, whose exact distances decide.
