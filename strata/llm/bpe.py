@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 # Contractions, letters, digits, other signs (each with at most one space before), white space.
 SPLIT_PATTERN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-NO_RANK = 2**31 - 1
-RANK_SLOTS = 1 << 16
+# An entry of a fold holds, from its highest bits: the rank of joining this piece with the next one,
+# where the piece starts, and the piece's id.
+ID_BITS, RANK_AT = 18, 45
+NO_RANK = (1 << ID_BITS) - 1
+PAIR_SLOTS = 196_613
+PIECE_SLOTS = 1 << 16
 WORD_SLOTS = 1 << 18
 FREQUENT_WORDS = 500_000
 
@@ -40,59 +44,79 @@ def _slot(key: Column, slots: int) -> Column:
 
 
 def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
-    """The rank map as one value: an array of small maps, indexed by a hash of the piece."""
-    slots: list[list] = [[] for _ in range(RANK_SLOTS)]
-    for piece, rank in ranks.items():
-        slots[crc32(piece) & RANK_SLOTS - 1].append((bytearray(piece), rank))
-    rows = spark.createDataFrame([(slots,)], "slots array<array<struct<piece: binary, rank: int>>>")
-    return rows.select(F.transform("slots", F.map_from_entries)).scalar()
-
+    """The rank map as one value, made for folding words.
 
-def _rank(table: Column, piece: Column) -> Column:
-    found = F.element_at(F.get(table, _slot(piece, RANK_SLOTS)), piece)
-    return F.coalesce(found, F.lit(NO_RANK))
+    ``pairs`` gives the rank of joining two ids, ``pieces`` the id of a whole
+    word; both are arrays of small maps, indexed by a hash.  ``firsts`` and
+    ``lasts`` give the entry that a word's byte starts with, by the byte and the
+    one after it.  Every single byte needs a rank.
+    """
+    if max(ranks.values(), default=0) >= NO_RANK:
+        raise ValueError(f"ranks must be below {NO_RANK}")
+    pairs: list[list] = [[] for _ in range(PAIR_SLOTS)]
+    pieces: list[list] = [[] for _ in range(PIECE_SLOTS)]
+    for piece, rank in ranks.items():
+        pieces[crc32(piece) & PIECE_SLOTS - 1].append((bytearray(piece), rank))
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                pair = left << ID_BITS | right
+                pairs[pair % PAIR_SLOTS].append((pair, rank << RANK_AT))
+    # These bits of the checksum differ for any two different bytes or pairs of bytes.
+    firsts, lasts = [0] * (1 << 16), [0] * (1 << 8)
+    for a in range(256):
+        one = bytes([a])
+        lasts[crc32(one) & 0xFF] = NO_RANK << RANK_AT | ranks[one]
+        for b in range(256):
+            two = bytes([a, b])
+            firsts[crc32(two) >> 8 & 0xFFFF] = ranks.get(two, NO_RANK) << RANK_AT | ranks[one]
+    rows = spark.createDataFrame([(pairs, pieces, firsts, lasts)], """
+        pairs array<array<struct<pair: bigint, rank: bigint>>>, pieces array<array<struct<piece: binary, id: int>>>,
+        firsts array<bigint>, lasts array<bigint>""")
+    return rows.select(F.struct(F.transform("pairs", F.map_from_entries).alias("pairs"), F.transform("pieces", F.map_from_entries).alias("pieces"),
+                                "firsts", "lasts")).scalar()
 
 
 def fold_word(word: Column, table: Column) -> Column:
     """The ids of one word: join the leftmost pair of lowest rank until none has one.
 
-    The state holds where each piece starts and, beside it, the rank of that
-    piece joined with the next one.
+    The smallest entry is that pair, as an entry starts with its rank and place,
+    and the rank is also the id of what the two pieces become.
     """
-    data, size = word.cast("binary"), F.octet_length(word)
-
-    def rank_of(start: Column, end: Column) -> Column:
-        return F.when(end.isNull(), NO_RANK).otherwise(_rank(table, F.substring(data, start, end - start)))
+    no_rank = F.lit(NO_RANK << RANK_AT)
 
-    singles = F.sequence(F.lit(1), size)
-    begin = F.struct(singles.alias("starts"), F.transform(singles, lambda i: F.when(i < size, _rank(
-        table, F.substring(data, i, F.lit(2)))).otherwise(NO_RANK)).alias("ranks"))
+    def id_of(entry: Column) -> Column:
+        return entry.bitwiseAND(F.lit(NO_RANK))
 
-    def join_at(state: Column, p: Column) -> Column:
-        """Join piece ``p`` (from 0) with the next; only it and the piece before get new ranks."""
-        starts, ranks = state["starts"], state["ranks"]
-
-        def end_after(i: Column, pieces: int) -> Column:
-            return F.coalesce(F.get(starts, i + pieces), F.when(F.size(starts) == i + pieces, size + 1))
-
-        renewed = F.transform(ranks, lambda rank, i: F.when(i == p, rank_of(F.get(starts, i), end_after(i, 3)))
-                              .when(i == p - 1, rank_of(F.get(starts, i), end_after(i, 3))).otherwise(rank))
-        return F.struct(F.filter(starts, lambda _, i: i != p + 1).alias("starts"),
-                        F.filter(renewed, lambda _, i: i != p + 1).alias("ranks"))
+    def rank(left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left, ID_BITS).bitwiseOR(right)
+        return F.least(F.element_at(F.get(table["pairs"], (pair % PAIR_SLOTS).cast("int")), pair), no_rank)
 
-    def step(state: Column, _: Column) -> Column:
-        lowest = F.array_min(state["ranks"])
-        position = F.array_position(state["ranks"], lowest).cast("int") - 1
-        return F.when(lowest == NO_RANK, state).otherwise(F.aggregate(F.array(position), state, join_at))
+    def begin(data: Column) -> Column:
+        size = F.octet_length(data)
+        first = lambda i: F.get(table["firsts"], F.shiftright(F.crc32(F.substring(data, i, F.lit(2))), 8).bitwiseAND(0xFFFF).cast("int"))
+        last = lambda i: F.get(table["lasts"], F.crc32(F.substring(data, i, F.lit(1))).bitwiseAND(0xFF).cast("int"))
+        return F.transform(F.sequence(F.lit(1), size), lambda i: F.shiftleft(i.cast("bigint"), ID_BITS).bitwiseOR(
+            F.when(i < size, first(i)).otherwise(last(i))))
 
-    def ids(state: Column) -> Column:
-        starts = state["starts"]
-        return F.transform(starts, lambda start, i: _rank(
-            table, F.substring(data, start, F.coalesce(F.get(starts, i + 1), size + 1) - start)))
-
-    whole = _rank(table, data)
-    return F.when(whole != NO_RANK, F.array(whole)).otherwise(
-        F.aggregate(F.slice(singles, F.lit(2), size), begin, step, ids))
+    def join_at(entries: Column, p: Column) -> Column:
+        """Join piece ``p`` (from 0) with the next; only it and the piece before get new ranks."""
+        joined = F.shiftright(F.get(entries, p), RANK_AT)
+        place, place_and_id = F.lit((1 << RANK_AT) - (1 << ID_BITS)), F.lit((1 << RANK_AT) - 1)
+        return F.transform(F.array_remove(entries, F.get(entries, p + 1)), lambda entry, i: (
+            F.when(i == p, rank(joined, id_of(F.get(entries, p + 2))).bitwiseOR(entry.bitwiseAND(place)).bitwiseOR(joined))
+            .when(i == p - 1, rank(id_of(entry), joined).bitwiseOR(entry.bitwiseAND(place_and_id))).otherwise(entry)))
+
+    def step(entries: Column, _: Column) -> Column:
+        lowest = F.array_min(entries)
+        return F.when(lowest >= no_rank, entries).otherwise(
+            F.aggregate(F.array(F.array_position(entries, lowest).cast("int") - 1), entries, join_at))
+
+    data = word.cast("binary")
+    whole = F.element_at(F.get(table["pieces"], _slot(data, PIECE_SLOTS)), data)
+    return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.aggregate(
+        F.sequence(F.lit(1), F.octet_length(word)), F.get(F.transform(F.array(data), begin), F.lit(0)), step,
+        lambda entries: F.transform(entries, lambda entry: id_of(entry).cast("int"))))
 
 
 def frequent_words(documents: DataFrame, ranks: Column, limit: int = FREQUENT_WORDS) -> Column:
