@@ -8,12 +8,12 @@ Tokens are words.  The corpus's most frequent words, counted over all documents,
 have a class each; the others share classes by hash.  The network is trained in
 numpy inside Spark tasks: in every round each task starts from the same weights,
 learns from a share of the windows of each of its documents, and the results are
-averaged.
+averaged.  All rounds together learn from the window around every token once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -64,19 +64,36 @@ def _forward(weights: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.nda
 
 def learn(weights: dict[str, np.ndarray], around: np.ndarray, tokens: np.ndarray, rate: float, batch: int = 128) -> None:
     """Gradient steps over batches of windows, changing ``weights``."""
+    shape = weights["in"].shape
+    rows, cells = np.arange(shape[0]) * shape[1], np.arange(shape[2])
     for i in range(0, len(tokens), batch):
         near, own = around[i:i + batch], tokens[i:i + batch]
         state, logits = _forward(weights, near)
         error = np.exp(logits - logits.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(own)), own] -= 1
-        error /= len(own)
+        error *= 1 / (len(own) * error.sum(1, keepdims=True))
+        error[np.arange(len(own)), own] -= 1 / len(own)
         back = (error @ weights["out"].T) * (1 - state * state)
-        weights["out"] -= rate * state.T @ error
+        weights["out"] -= rate * (state.T @ error)
         weights["bias"] -= rate * error.sum(0)
         weights["hidden"] -= rate * back.sum(0)
-        for j in range(len(OFFSETS)):
-            np.subtract.at(weights["in"][j], near[:, j], rate * back)
+        places = ((near + rows)[:, :, None] * shape[2] + cells).ravel()
+        steps = np.bincount(places, np.repeat(rate * back[:, None], shape[0], 1).ravel(), weights["in"].size)
+        weights["in"] -= steps.reshape(shape).astype("f4")
+
+
+def windows(documents: Iterable[bytes], turn: int, rounds: int, at_once: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The contexts and tokens at every ``rounds``-th position from ``turn`` on, from about ``at_once`` tokens at a time."""
+    near, right, size = [], [], 0
+    for data in documents:
+        tokens = np.frombuffer(data, "u1").astype("i2")
+        near.append(contexts(tokens)[turn::rounds])
+        right.append(tokens[turn::rounds])
+        size += len(tokens)
+        if size >= at_once:
+            yield np.concatenate(near), np.concatenate(right)
+            near, right, size = [], [], 0
+    if size:
+        yield np.concatenate(near), np.concatenate(right)
 
 
 def vocabulary(documents: DataFrame) -> dict[str, int]:
@@ -106,8 +123,8 @@ def tokenise(documents: DataFrame, known: dict[str, int]) -> DataFrame:
     return documents.select("doc_id", F.pandas_udf(classes, "binary")("text").alias("tokens"))
 
 
-def train(encoded: DataFrame, rounds: int = 3, stride: int = 48, rate: float = 0.5) -> dict[str, np.ndarray]:
-    """Weights learnt from every ``stride``-th window of all documents, other windows in each round."""
+def train(encoded: DataFrame, rounds: int = 3, rate: float = 0.5) -> dict[str, np.ndarray]:
+    """Weights learnt from all windows of all documents, every ``rounds``-th of them in each round."""
     weights = start_weights()
     shapes = {name: w.shape for name, w in weights.items()}
 
@@ -115,15 +132,9 @@ def train(encoded: DataFrame, rounds: int = 3, stride: int = 48, rate: float = 0
         def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, seen = {k: v.copy() for k, v in start.items()}, 0
             for batch in batches:
-                near, right = [], []
-                for data in batch["tokens"]:
-                    tokens = np.frombuffer(data, "u1").astype("i2")
-                    picked = slice((turn * 7 + len(tokens)) % stride, None, stride)
-                    near.append(contexts(tokens)[picked])
-                    right.append(tokens[picked])
-                if right and (tokens := np.concatenate(right)).size:
+                for near, tokens in windows(batch["tokens"], turn, rounds):
                     mixed = np.random.default_rng(turn).permutation(len(tokens))
-                    learn(own, np.concatenate(near)[mixed], tokens[mixed], rate / (1 + turn))
+                    learn(own, near[mixed], tokens[mixed], rate / (1 + turn))
                     seen += len(tokens)
             if seen:
                 flat = np.concatenate([own[k].ravel() for k in shapes]).astype("f8") * seen

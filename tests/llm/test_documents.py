@@ -195,3 +195,20 @@ def test_likelihood_prefers_texts_like_the_corpus(spark, docs, empty):
     assert got[1]["score"] > got[1000]["score"] and got[1]["n_tokens"] == len(PROSE.split()[1:]) * 6
     assert (got[1001]["n_tokens"], got[1001]["log_likelihood"], got[1001]["score"]) == (0, 0.0, None)
     assert pseudo_likelihood.score(docs).count() == docs.count() and pseudo_likelihood.score(empty).count() == 0
+
+
+def test_likelihood_learns_from_every_position():
+    import numpy as np
+
+    documents = [bytes(range(n)) for n in (0, 1, 2, 5, 33, 50)]
+    for at_once in (4, 1000):
+        seen = [pair for turn in range(3) for near, own in pseudo_likelihood.windows(documents, turn, 3, at_once)
+                for pair in zip(map(tuple, near.tolist()), own.tolist(), strict=True)]
+        want = [pair for d in documents for pair in zip(map(tuple, pseudo_likelihood.contexts(np.frombuffer(d, "u1")).tolist()), d, strict=True)]
+        assert sorted(seen) == sorted(want)
+
+
+def test_likelihood_learns_from_short_texts(spark):
+    rows = [(i, "good morning dear reader") for i in range(20_000)] + [(99_999, "reader morning good dear")]
+    got = {r["doc_id"]: r["score"] for r in pseudo_likelihood.score(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[1] > -2 and got[1] > got[99_999] + 1
