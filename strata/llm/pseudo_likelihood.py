@@ -4,8 +4,11 @@ A small network sees the tokens on both sides of a position, but not the token
 there, and gives its probability.  The summed log probabilities of all tokens
 score a document: text unlike the corpus scores low.
 
-Tokens are words.  The corpus's most frequent words, counted over all documents,
-have a class each; the others share classes by hash.  The network is trained in
+Tokens are words, counted over all documents.  The network predicts a word's class:
+the most frequent words have one each, the others share one with words of the same
+ending.  A word's probability within its class is its share of the class's tokens,
+so the vocabulary grows with the corpus while a token costs the same.  Words too rare
+to be listed share alike what is left of their class.  The network is trained in
 numpy inside Spark tasks: in every round each task starts from the same weights,
 learns from a share of the windows of each of its documents, and the results are
 averaged.  All rounds together learn from the window around every token once.
@@ -13,7 +16,11 @@ averaged.  All rounds together learn from the window around every token once.
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +32,7 @@ from strata.session import new_work_dir
 
 CLASSES = 256
 SHARED = 64
+LISTED = 10
 REACH = 2
 HIDDEN = 16
 PAD = CLASSES
@@ -96,31 +104,79 @@ def windows(documents: Iterable[bytes], turn: int, rounds: int, at_once: int = 1
         yield np.concatenate(near), np.concatenate(right)
 
 
-def vocabulary(documents: DataFrame) -> dict[str, int]:
-    """The classes of the words most frequent over all documents, ties to the smaller word."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(CLASSES - SHARED).collect()
-    return {row["word"]: i for i, row in enumerate(top)}
+class Vocabulary(NamedTuple):
+    """``own``: classes of the most frequent words; ``counts``: the other words found ``LISTED`` times or more.
+
+    For each shared class, ``totals`` counts its tokens, and ``rare`` is how often
+    a word of it that is not listed occurs on average.
+    """
+
+    own: dict[str, int]
+    counts: dict[str, int]
+    totals: dict[int, int]
+    rare: dict[int, float]
+
+
+def shared_class(word: str) -> int:
+    return CLASSES - SHARED + crc32(word[-3:].encode()) % SHARED
 
 
-def tokenise(documents: DataFrame, known: dict[str, int]) -> DataFrame:
-    """``doc_id`` and ``tokens``: the class of each word as a byte."""
+def vocabulary(documents: DataFrame) -> Vocabulary:
+    """The words of all documents; of equally frequent ones the smaller has a class of its own first."""
+
+    def frame(found: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"word": list(found), "class": list(map(shared_class, found)), "n": list(found.values())}).astype({"word": str})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update((text or "").lower().split())
+                if len(found) > 500_000:
+                    yield frame(found)
+                    found = Counter()
+        if found:
+            yield frame(found)
+
+    words = documents.select("text").mapInPandas(count, "word string, class int, n bigint").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    listed = F.when(F.col("n") >= LISTED, F.col("word")).alias("word")
+    found = words.groupBy("class", listed).agg(F.count("*").alias("words"), F.sum("n").alias("n")).toArrow()
+    shared, word, kinds, n = (found[name].to_pylist() for name in ("class", "word", "words", "n"))
+    counts = {w: k for w, k in zip(word, n, strict=True) if w is not None}
+    top = heapq.nsmallest(CLASSES - SHARED, counts, key=lambda w: (-counts[w], w))
+    own = {w: i for i, w in enumerate(top)}
+    totals, rare = Counter(), {}
+    for c, w, of, k in zip(shared, word, kinds, n, strict=True):
+        if w not in own:
+            totals[c] += k
+        if w is None:
+            rare[c] = k / of
+    return Vocabulary(own, {w: k for w, k in counts.items() if w not in own}, dict(totals), rare)
+
+
+def tokenise(documents: DataFrame, known: Vocabulary) -> DataFrame:
+    """``doc_id``, ``tokens`` (the class of each word as a byte) and ``within``.
+
+    ``within`` sums the log probabilities of the words within their classes.
+    """
 
-    def classes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = dict(known)
+    def classes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        seen, share = dict(known.own), dict.fromkeys(known.own, 0.0)
         for texts in batches:
-            out = []
+            tokens, within = [], []
             for text in texts:
                 words = (text or "").lower().split()
                 for word in words:
                     if word not in seen:
-                        seen[word] = CLASSES - SHARED + crc32(word.encode()) % SHARED
-                out.append(bytes(map(seen.__getitem__, words)))
-            yield pd.Series(out)
+                        seen[word] = c = shared_class(word)
+                        share[word] = math.log((known.counts.get(word) or known.rare[c]) / known.totals[c])
+                tokens.append(bytes(map(seen.__getitem__, words)))
+                within.append(math.fsum(map(share.__getitem__, words)))
+            yield pd.DataFrame({"tokens": tokens, "within": within})
             if len(seen) > 500_000:
-                seen = dict(known)
+                seen, share = dict(known.own), dict.fromkeys(known.own, 0.0)
 
-    return documents.select("doc_id", F.pandas_udf(classes, "binary")("text").alias("tokens"))
+    return documents.select("doc_id", F.pandas_udf(classes, "tokens binary, within double")("text").alias("of")).select("doc_id", "of.*")
 
 
 def train(encoded: DataFrame, rounds: int = 3, rate: float = 0.5) -> dict[str, np.ndarray]:
@@ -179,5 +235,5 @@ def score(documents: DataFrame) -> DataFrame:
             yield pd.Series(totals[ends[1:]] - totals[ends[:-1]])
 
     scored = encoded.select("doc_id", F.octet_length("tokens").cast("bigint").alias("n_tokens"),
-                            F.pandas_udf(sums, "double")("tokens").alias("log_likelihood"))
+                            (F.pandas_udf(sums, "double")("tokens") + F.col("within")).alias("log_likelihood"))
     return scored.select("*", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")).alias("score"))

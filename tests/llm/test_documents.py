@@ -212,3 +212,22 @@ def test_likelihood_learns_from_short_texts(spark):
     rows = [(i, "good morning dear reader") for i in range(20_000)] + [(99_999, "reader morning good dear")]
     got = {r["doc_id"]: r["score"] for r in pseudo_likelihood.score(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert got[1] > -2 and got[1] > got[99_999] + 1
+
+
+def test_likelihood_tells_rare_words_from_made_up_ones(spark):
+    # Invented words: the corpus holds each of a thousand often, but those of the last text only there.
+    import random
+
+    rng = random.Random(4)
+    words = [f"{a}{b}{c}" for a in "bdfgklmnpr" for b in ("ala", "emi", "osu", "uro", "ine") for c in ("", "n", "s", "t", "ka", "lo", "mi", "nu", "re", "so",
+                                                                                                "den", "fer", "gal", "hit", "jor", "kem", "lum", "mos", "nip", "pur")]
+    rows = [(i, " ".join(rng.choices(words, k=60))) for i in range(600)] + [(999, " ".join(f"x{w}" for w in rng.choices(words, k=60)))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r["doc_id"]: r["score"] for r in pseudo_likelihood.score(table).collect()}
+    assert min(got[i] for i in range(600)) > got[999] + 1
+
+    known = pseudo_likelihood.vocabulary(table)
+    assert len(known.own) + len(known.counts) == len(words)
+    every = spark.createDataFrame([(0, w) for w in {w for _, text in rows for w in text.split()}], "doc_id bigint, text string")
+    shares = pseudo_likelihood.tokenise(every, known).groupBy("tokens").agg(F.sum(F.exp("within"))).collect()
+    assert all(r[1] == pytest.approx(1) for r in shares)
