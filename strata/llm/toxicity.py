@@ -1,7 +1,8 @@
 """Toxicity by a weighted lexicon.
 
 Texts are folded first: look-alike letters of other scripts become Latin ones and
-digits that stand for letters become those letters.  The lexicon holds words and
+digits that stand for letters become those letters.  As 1 stands for both i and l,
+these two count as one letter.  The lexicon holds words and
 beginnings of words, each weighted by how much more often labelled toxic texts
 hold it than others.  An Aho-Corasick automaton finds the longest entry at each
 word start in one pass; phrases listed as exceptions count nothing and cover the
@@ -24,14 +25,15 @@ from pyspark.sql import functions as F
 LOOK_ALIKES = dict(zip("авекмнорстухіјѕԁӏαβεικνορτυχ", "abekmhopctyxijsdlabeikvoptux", strict=True))
 # Digits and signs written for letters.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a"}
-FOLDS = str.maketrans(LOOK_ALIKES | DIGITS | {c: " " for c in "\t\n\r\x0b\x0c.,;:!?\"()[]{}<>/\\|-_#$%&*+=~`^'"})
+LETTERS = {c: "i" if letter == "l" else letter for c, letter in (LOOK_ALIKES | DIGITS | {"l": "l"}).items()}
+FOLDS = str.maketrans(LETTERS | {c: " " for c in "\t\n\r\x0b\x0c.,;:!?\"()[]{}<>/\\|-_#$%&*+=~`^'"})
 # Phrases in which an entry is meant literally.
 EXCEPTIONS = ("trash can", "trash bin", "white trash bag", "clown fish", "clownfish", "pathetic fallacy", "pond scum")
 PREFIXES = range(3, 9)
 
 
 def fold(text: str) -> str:
-    """The text in lower case, look-alikes and digits folded, other signs as spaces."""
+    """The text in lower case, look-alikes and digits folded, l as i, other signs as spaces."""
     return f" {text.lower().translate(FOLDS)} "
 
 
@@ -85,7 +87,7 @@ def automaton(lexicon: dict[str, float], exceptions=EXCEPTIONS):
 
     machine = ahocorasick.Automaton()
     for entry, weight in lexicon.items():
-        machine.add_word(f" {entry}", weight)
+        machine.add_word(fold(entry).rstrip(), weight)
     for phrase in exceptions:
         machine.add_word(f" {fold(phrase).strip()} ", 0.0)
     machine.make_automaton()

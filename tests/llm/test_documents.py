@@ -174,6 +174,14 @@ def test_exception_phrases_count_nothing():
     assert toxicity.features("you are trash", machine)[0] > 0
 
 
+def test_digit_one_stands_for_i_and_l():
+    # Made-up disguises; the third has a Cyrillic letter for l.
+    machine = toxicity.automaton({"clown": 3.0, "loser": 3.0, "idiot": 3.0})
+    for text in ("a c1own", "1oser", "ӏoser", "what an 1d1ot", "Clown", "LOSER"):
+        assert toxicity.features(text, machine)[2] == 3.0
+    assert toxicity.features("the c1own fish", machine)[0] == 0
+
+
 def test_language_on_held_out_texts(spark, docs, empty):
     # Invented syllables stand for two languages.
     import random
