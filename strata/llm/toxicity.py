@@ -82,14 +82,19 @@ def learn_lexicon(rows: DataFrame, least: int = 3, entries: int = 4000) -> dict[
 
 
 def automaton(lexicon: dict[str, float], exceptions=EXCEPTIONS):
-    """The Aho-Corasick automaton of the entries at word starts, and of the exceptions as whole phrases."""
+    """The Aho-Corasick automaton of the entries at word starts, and of the exceptions as whole phrases.
+
+    Each is found with its length and weight; exceptions have none.
+    """
     import ahocorasick
 
     machine = ahocorasick.Automaton()
     for entry, weight in lexicon.items():
-        machine.add_word(fold(entry).rstrip(), weight)
+        start = fold(entry).rstrip()
+        machine.add_word(start, (len(start), weight))
     for phrase in exceptions:
-        machine.add_word(f" {fold(phrase).strip()} ", 0.0)
+        whole = f" {fold(phrase).strip()} "
+        machine.add_word(whole, (len(whole), None))
     machine.make_automaton()
     return machine
 
@@ -100,7 +105,13 @@ def features(text: str | None, machine) -> tuple[float, float, float]:
         return 0.0, 0.0, 0.0
     folded = " ".join(fold(text).split())
     folded = f" {folded} "
-    hits = [weight for _, weight in machine.iter_long(folded)]
+    longest, phrases = {}, []
+    for end, (length, weight) in machine.iter(folded):
+        if weight is None:
+            phrases.append((end - length, end))
+        else:
+            longest[end - length] = end, weight  # matches come by their ends, so longer ones later
+    hits = [weight for start, (end, weight) in longest.items() if not any(a <= start and end <= b for a, b in phrases)]
     total = sum(hits)
     return math.log1p(total), math.log1p(100 * total / max(1, folded.count(" ") - 1)), max(hits, default=0.0)
 

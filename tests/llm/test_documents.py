@@ -174,6 +174,13 @@ def test_exception_phrases_count_nothing():
     assert toxicity.features("you are trash", machine)[0] > 0
 
 
+def test_exception_phrases_hide_nothing_around_them():
+    machine = toxicity.automaton({"trash": 3.0, "idiot": 2.0, "idi": 1.0})
+    heaviest = lambda text: toxicity.features(text, machine)[2]
+    assert [heaviest(t) for t in ("you are white trash", "white trash bags", "the trash can idiot", "idiot trash can")] == [3.0, 3.0, 2.0, 2.0]
+    assert [heaviest(t) for t in ("a white trash bag", "trash can trash can", "idiom")] == [0.0, 0.0, 1.0]
+
+
 def test_digit_one_stands_for_i_and_l():
     # Made-up disguises; the third has a Cyrillic letter for l.
     machine = toxicity.automaton({"clown": 3.0, "loser": 3.0, "idiot": 3.0})
