@@ -5,7 +5,9 @@ the certain spans.  They miss spans that run into their neighbours, such as a
 phone number followed by a card number.  So looser generators propose further,
 overlapping candidates, and boosted trees over a candidate's format and context,
 trained on which candidates the strict patterns confirm, choose among them; a
-threshold per kind, calibrated on held-out texts, selects.
+threshold per kind, calibrated on held-out texts, selects.  Phone numbers in
+national form have no strict pattern: there an area code in brackets or a word
+such as "call" before the number confirms.
 
 Everything runs as DataFrame expressions.  Training sees only how often each
 combination of yes-or-no features occurs, which is a small table at any size.
@@ -32,7 +34,8 @@ LOOSE = {
     "email": r"(?<![^\x20\x09-\x0D<(,;:\"'])[^\x20\x09-\x0D@<(,;:\"']{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![A-Za-z0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[\x20-][0-9]{4}){2,3}(?:[\x20-][0-9]{1,3})?)(?![A-Za-z0-9])",
-    "phone": r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[\x20.-]?[0-9]{2,4}){2,3}(?![0-9]|\.[0-9])",
+    "phone": r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[\x20.-]?[0-9]{2,4}){2,3}(?![0-9]|\.[0-9])"
+             r"|(?<![\p{L}0-9+.,-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-]?[0-9]{2,4}){2,3}(?![\p{L}0-9]|[.,-][0-9])",
 }
 OCTETS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)(?:\.|$)){4}$"
 SPAN = "array<struct<start: int, end: int, value: string>>"
@@ -84,9 +87,15 @@ FEATURES = {
     "word_before": lambda c: c["before"].rlike(r"[\p{L}0-9_]$"),
     "word_after": lambda c: c["after"].rlike(r"^[\p{L}0-9_]"),
     "named": lambda c: c["before"].rlike("(?i)(mail|phone|tel|fax|call|card|visa|ip|address|contact)"),
+    "called": lambda c: c["before"].rlike(r"(?i)\b(phone|telephone|tel|telefon|t[eé]l[eé]phone|tel[eé]fono|fax|call|mobile?)\b"),
 }
 
 
+def has(bits: Column, feature: str) -> Column:
+    """Whether a candidate's ``bits`` say yes to a feature."""
+    return bits.bitwiseAND(1 << list(FEATURES).index(feature)) != 0
+
+
 def found(documents: DataFrame) -> DataFrame:
     """Every row's ``base`` spans, ``loose`` candidates with the ``bits`` of their features, and ``half`` (0 or 1, by text)."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -166,7 +175,9 @@ def detect(documents: DataFrame, precision: float = 0.95) -> DataFrame:
     """
     rows = found(documents)
     same = F.exists("base", lambda b: (b["kind"] == F.col("c.kind")) & (b["start"] == F.col("c.start")) & (b["end"] == F.col("c.end")))
-    examples = rows.select("base", "half", F.explode("loose").alias("c")).select("half", "c.kind", "c.bits", same.alias("right"))
+    bits = F.col("c.bits")
+    national = (F.col("c.kind") == KINDS.index("phone")) & ~has(bits, "plus") & has(bits, "checked") & (has(bits, "brackets") | has(bits, "called"))
+    examples = rows.select("base", "half", F.explode("loose").alias("c")).select("half", "c.kind", "c.bits", (same | national).alias("right"))
     cells = examples.groupBy("kind", "half", "bits").agg(F.count("*").alias("n"), F.count_if("right").alias("right")).collect()
 
     def selected(c: Column) -> Column:

@@ -119,6 +119,14 @@ def test_personal_data_that_runs_into_its_neighbour_is_learnt(spark):
     assert spark.range(1).select(redacted).first()[0] == "a [email] f"
 
 
+def test_phone_numbers_in_national_form(spark):
+    # Made-up numbers in both forms, among dates and amounts.
+    forms = ["reach us at (555) 010-{} today", "please call 555-010-{} today", "call +1 (555) 010-{} soon", "on 2024-01-15 it sold 12 345 {} pieces"]
+    rows = [(i, forms[i % 4].format(1000 + i)) for i in range(400)]
+    found = pii.detect(spark.createDataFrame(rows, "doc_id bigint, text string")).select("doc_id", pii.listed("spans")).collect()
+    assert all(text == ["phone:12:26", "phone:12:24", "phone:5:22", ""][i % 4] for i, text in found)
+
+
 def test_mix_meets_targets(docs, empty):
     plan = mixing.plan(docs, block_words=4).select("doc_id", "size", "target", "source_size", mixing.taken_words().alias("taken")).collect()
     assert in_order((r["doc_id"], r["size"]) for r in plan) == in_order((d, len(plain.WORD.findall(t or ""))) for d, t in pairs(docs))
