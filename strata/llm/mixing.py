@@ -107,7 +107,8 @@ def plan(documents: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS, sh
     text = F.coalesce("text", F.lit(""))
     sized = documents.select("doc_id", "source", F.xxhash64(text).alias("body"),
                              F.size(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).cast("bigint").alias("size"))
-    ended = running_aggregate(sized, ["source"], ["doc_id", "body"], "size", "end").checkpoint()
+    ended = running_aggregate(sized, ["source"], ["doc_id", "body"], "size", "end")
+    ended = ended.withColumn("place", F.monotonically_increasing_id()).checkpoint()  # repeated rows without words differ in nothing else
     sizes = {row["source"]: row["size"] for row in ended.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes)
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
@@ -133,8 +134,8 @@ def plan(documents: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS, sh
     pieces = rows.select("*", F.explode_outer(covered).alias("block")).select("*", first_word, last_word)
     part = F.when(F.col("times") > 0, F.struct("first", "last", "times"))
     return (pieces.join(taken, ["number", "block"], "left")
-            .groupBy("doc_id", "body", "number", "end", "size", "source_size", "target")
-            .agg(F.array_sort(F.collect_list(part)).alias("parts")))
+            .groupBy("place", "doc_id", "body", "number", "end", "size", "source_size", "target")
+            .agg(F.array_sort(F.collect_list(part)).alias("parts")).drop("place"))
 
 
 def taken_words(parts: str = "parts") -> Column:

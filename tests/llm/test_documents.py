@@ -138,6 +138,12 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.plan(empty).count() == 0
 
 
+def test_mix_plans_repeated_rows_without_words(spark):
+    rows = [(1, "", "a"), (1, "", "a"), (None, None, "a"), (None, None, "a"), (2, PROSE, "a"), (2, PROSE, "a")]
+    plan = mixing.plan(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), block_words=4)
+    assert in_order(r["doc_id"] for r in plan.collect()) == in_order(r[0] for r in rows)
+
+
 def test_source_targets_reshare_what_is_too_much():
     assert mixing.source_targets({"a": 10, "b": 90, None: 110}) == {"a": 20, "b": 180, None: 115}
 
