@@ -12,9 +12,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, language, lines, mixing, neighbours, pii, pseudo_likelihood, quality, simhash, toxicity
+from strata.llm import (
+    bpe,
+    language,
+    lines,
+    merge_tree,
+    mixing,
+    neighbours,
+    periods,
+    phrases,
+    pii,
+    pseudo_likelihood,
+    quality,
+    simhash,
+    toxicity,
+)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +112,29 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's lines, those dropped because an earlier document holds them, and the rest as a hash."""
     return lines.drop_repeated(_table(spark, folder, "documents")).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def tokenizer_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's tokens by a tokenizer file and the text decoded from them, as hashes.
+
+    By default the file is the byte-level one in ``$TOKENIZER_DIR``.
+    """
+    vocabulary = merge_tree.read_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    encoded = merge_tree.encode(_table(spark, folder, "documents"), vocabulary)
+    return merge_tree.decode(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Each document's strongest run of repeated words, with hashes of all runs and of the text without the repeats."""
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return periods.periodic_runs(documents).select("*", periods.strongest().alias("run")).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "run.start", "run.length", "run.period",
+        F.expr("1000 * run.length DIV run.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
