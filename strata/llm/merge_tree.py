@@ -4,6 +4,9 @@ A word starts as single bytes.  The leaves of its tree hold the ranks of
 neighbouring pieces, every node the smaller of its two children, so the root is
 always the leftmost pair of lowest rank.  Joining it changes three leaves, each
 mended along one path to the root: a word of n bytes takes n log n steps.
+
+Short words are merged many at a time, one row of an array for each word's tree;
+long ones each on their own.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -21,8 +25,11 @@ from pyspark.sql import types as T
 # Contractions, letters, digits, other signs (each with at most one space before), white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PLACE_BITS = 32
+ID_BITS = 31
 NO_PAIR = 1 << 62
-KNOWN_WORDS = 500_000
+SHORT_WORD = 32
+KNOWN_WORDS = 200_000
+SLICE_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -99,34 +106,113 @@ def merge_word(ids: list[int], joins: dict[tuple[int, int], tuple[int, int]]) ->
     return [i for i in ids if i >= 0]
 
 
+class PairTable:
+    """The ranks of pairs of ids, looked up for whole arrays."""
+
+    def __init__(self, joins: dict[tuple[int, int], tuple[int, int]]):
+        pairs = np.array([left << ID_BITS | right for left, right in joins], "i8")
+        order = np.argsort(pairs)
+        ranks, results = np.array(list(joins.values()), "i8").reshape(-1, 2).T
+        self.pairs, self.ranks = np.append(pairs[order], NO_PAIR), np.append(ranks[order], 0)
+        self.results = np.zeros(int(ranks.max(initial=0)) + 1, "i8")
+        self.results[ranks] = results
+
+    def keys(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The tree's entry for pairs of ids, -1 standing for no piece."""
+        pairs = np.where((left < 0) | (right < 0), -1, left << ID_BITS | right)
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at] << PLACE_BITS | place, NO_PAIR)
+
+
+def merge_rows(ids: np.ndarray, table: PairTable) -> np.ndarray:
+    """``merge_word`` for many words: each row holds a word's ids, then -1 up to a width of a power of two.
+
+    Pieces that were joined to the one before are -1 in the result.
+    """
+    count, leaves = ids.shape
+    ids = np.concatenate((ids, np.full((count, 1), -1)), axis=1)
+    places = np.arange(leaves)
+    # The place after the last piece is the column of -1 at the end; so is the one before the first, as -1.
+    after, before = np.tile(np.arange(1, leaves + 2), (count, 1)), np.tile(np.arange(-1, leaves), (count, 1))
+    tree = np.full((count, 2 * leaves), NO_PAIR)
+    tree[:, leaves:] = table.keys(ids[:, :-1], ids[:, 1:], places)
+    node = leaves // 2
+    while node:
+        tree[:, node:2 * node] = np.minimum(tree[:, 2 * node:4 * node:2], tree[:, 2 * node + 1:4 * node:2])
+        node //= 2
+    rows, nodes = np.arange(count), tree.reshape(-1)
+    while len(rows := rows[tree[rows, 1] != NO_PAIR]):
+        root = tree[rows, 1]
+        left = root & (1 << PLACE_BITS) - 1
+        right = after[rows, left]
+        end, start = after[rows, right], before[rows, left]
+        joined = table.results[root >> PLACE_BITS]
+        ids[rows, left], ids[rows, right] = joined, -1
+        after[rows, left], before[rows, end] = end, left
+        # The last leaf never has a pair, so it can stand for the place before the first.
+        at = np.concatenate((right, left, start % leaves)) + leaves
+        base = np.tile(rows * (2 * leaves), 3)
+        nodes[base + at] = np.concatenate((np.full(len(rows), NO_PAIR), table.keys(joined, ids[rows, end], left), table.keys(ids[rows, start], joined, start)))
+        while at[0] > 1:
+            at >>= 1
+            nodes[base + at] = np.minimum(nodes[base + 2 * at], nodes[base + 2 * at + 1])
+    return ids[:, :-1]
+
+
 class Encoder:
-    """Encodes texts in one task, remembering the ids of words it has met."""
+    """Encodes texts in one task, remembering the ids of words it has met as the bytes of 32-bit numbers."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.joins, self.singles, self.special = vocabulary.joins, vocabulary.singles, vocabulary.special
+        self.joins, self.table = vocabulary.joins, PairTable(vocabulary.joins)
+        self.singles = np.array([vocabulary.singles.get(byte, 0) for byte in range(256)], "i8")
+        # No word holds the text of a special token, as texts are cut there first.
+        self.special = {text: np.array([i], "i4").tobytes() for text, i in vocabulary.special.items()}
         marks = "|".join(regex.escape(text) for text in sorted(self.special, key=len, reverse=True))
         self.marks = regex.compile(f"({marks})") if marks else None
-        self.known: dict[str, list[int]] = {}
-
-    def word(self, word: str) -> list[int]:
-        ids = self.known.get(word)
-        if ids is None:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            singles = self.singles
-            ids = merge_word([singles[b] for b in word.encode()], self.joins)
-            if len(word) <= 64:
-                self.known[word] = ids
-        return ids
-
-    def text(self, text: str | None) -> list[int]:
-        ids: list[int] = []
-        for part in self.marks.split(text or "") if self.marks else [text or ""]:
-            if part in self.special:
-                ids.append(self.special[part])
+        self.known = dict(self.special)
+
+    def words(self, text: str | None) -> list[str]:
+        """A text's words and special tokens."""
+        parts = self.marks.split(text or "") if self.marks else [text or ""]
+        return list(chain.from_iterable([part] if part in self.special else SPLIT.findall(part) for part in parts))
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        by_width: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            data = word.encode()
+            if len(data) > SHORT_WORD:
+                self.known[word] = np.array(merge_word(self.singles[list(data)].tolist(), self.joins), "i4").tobytes()
             else:
-                ids += chain.from_iterable(map(self.word, SPLIT.findall(part)))
-        return ids
+                by_width.setdefault(1 << (len(data) - 1).bit_length(), []).append((word, data))
+        for width, group in by_width.items():
+            ids = self.singles[np.frombuffer(b"".join(data.ljust(width, b"\0") for _, data in group), "u1")].reshape(-1, width)
+            sizes = np.array([len(data) for _, data in group])
+            merged = merge_rows(np.where(np.arange(width) < sizes[:, None], ids, -1), self.table)
+            pieces = merged[merged >= 0].astype("i4").tobytes()
+            ends = (4 * np.cumsum((merged >= 0).sum(axis=1))).tolist()
+            for (word, _), start, end in zip(group, [0, *ends], ends, strict=False):
+                self.known[word] = pieces[start:end]
+
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text."""
+        split = [self.words(text) for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = dict(self.special)
+        self.learn(set(chain.from_iterable(split)).difference(self.known))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype("i4")
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "i4")))
+
+
+def _slices(texts: list[str | None]) -> Iterator[slice]:
+    """Portions of about ``SLICE_CHARS``; a longer text is in one with all that come just before it."""
+    start = held = 0
+    for i, text in enumerate(texts, 1):
+        held += len(text or "")
+        if held >= SLICE_CHARS or i == len(texts):
+            yield slice(start, i)
+            start, held = i, 0
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -141,8 +227,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(*shared.value))
         for batch in batches:
-            ids = pa.array([pa.array(encoder.text(text), "int32") for text in batch.column(1).to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            texts = batch.column(1).to_pylist()
+            for part in _slices(texts):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part], encoder.encode(texts[part])], ["doc_id", "ids"])
 
     return rows.mapInArrow(encoded, T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
@@ -155,7 +242,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
         for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, ids or ())).decode("utf-8", "replace") for ids in batch.column(at).to_pylist()]
+            # One text's ids at a time become Python numbers.
+            texts = [b"".join(map(pieces.__getitem__, ids.as_py() or ())).decode("utf-8", "replace") for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, "string")], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 REPEATS = 4
 SHORTEST = 6
-CHUNK_WORDS = 1 << 19
+CHUNK_WORDS = 1 << 18
+PORTION_WORDS = 1 << 16
 PRIME, GENERATOR = np.uint64(998_244_353), 3
 
 
@@ -36,53 +37,76 @@ def _roots(size: int, inverse: bool) -> np.ndarray:
     powers = np.ones(1, "u8")
     while len(powers) < size // 2:
         powers = np.concatenate((powers, _modulo(powers * np.uint64(pow(root, len(powers), int(PRIME))))))
-    return powers[:max(size // 2, 1)]
+    return powers
 
 
-def transform(rows: np.ndarray) -> np.ndarray:
-    """The number-theoretic transform of each row, its values in bit-reversed order."""
-    count, size = rows.shape
-    width = size
+def transform(columns: np.ndarray) -> np.ndarray:
+    """The number-theoretic transform of each column, its values in bit-reversed order."""
+    size, count = columns.shape
+    width, bound = size, 1
     while width > 1:
-        parts = rows.reshape(count, -1, 2, width // 2)
-        left, right = parts[:, :, 0], parts[:, :, 1]
-        rows = np.stack((_modulo(left + right), _modulo((left + PRIME - right) * _roots(width, False))), axis=2)
+        parts = columns.reshape(-1, 2, width // 2, count)
+        left, right = parts[:, 0], parts[:, 1]
+        columns = np.empty_like(parts)
+        np.add(left, right, out=columns[:, 0])
+        columns[:, 1] = _modulo((left + (PRIME * np.uint64(bound) - right)) * _roots(width, False)[:, None])
+        # Sums stay unreduced for as long as their products fit into 64 bits.
+        bound *= 2
+        if bound > 4:
+            columns, bound = _modulo(columns), 1
         width //= 2
-    return rows.reshape(count, size)
+    return _modulo(columns.reshape(size, count))
 
 
-def back(rows: np.ndarray) -> np.ndarray:
+def back(columns: np.ndarray) -> np.ndarray:
     """Undoes ``transform``."""
-    count, size = rows.shape
-    width = 2
+    size, count = columns.shape
+    width, bound = 2, 1
     while width <= size:
-        parts = rows.reshape(count, -1, 2, width // 2)
-        left, right = parts[:, :, 0], _modulo(parts[:, :, 1] * _roots(width, True))
-        rows = np.stack((_modulo(left + right), _modulo(left + PRIME - right)), axis=2)
+        parts = columns.reshape(-1, 2, width // 2, count)
+        left, right = parts[:, 0], _modulo(parts[:, 1] * _roots(width, True)[:, None])
+        columns = np.empty_like(parts)
+        np.add(left, right, out=columns[:, 0])
+        np.subtract(left + PRIME, right, out=columns[:, 1])
+        bound += 1
+        if bound > 8:
+            columns, bound = _modulo(columns), 1
         width *= 2
-    return _modulo(rows.reshape(count, size) * np.uint64(pow(size, -1, int(PRIME))))
+    return _modulo(_modulo(columns.reshape(size, count)) * np.uint64(pow(size, -1, int(PRIME))))
 
 
-def recurrences(words: np.ndarray, blocks: np.ndarray, width: int) -> np.ndarray:
-    """Whether each block of ``width`` words recurs ``width`` + j words later, for j from 0 to ``width`` - 1.
+def recurrences(words: np.ndarray, blocks: np.ndarray, asked: np.ndarray, width: int) -> np.ndarray:
+    """Whether a block of ``width`` words recurs ``width`` + j words later, for j from 0 to ``width`` - 1.
 
-    The sum of squared differences is the sum of both squares less twice the
-    products, which are one convolution for all places of the window.  A true
-    match is never missed; a false one would need a sum that the prime divides.
+    ``asked`` are places in ``blocks``, the starts of all blocks; the next two
+    blocks follow there, and make up the window.  The sum of squared differences
+    is the sum of both squares less twice the products, which are one
+    convolution for all places of the window.  A true match is never missed; a
+    false one would need a sum that the prime divides.
+
+    One transform for each block serves it both as block and as either half of a
+    window: a shift by half the size changes signs, and reading a block backwards
+    swaps frequencies with their negatives.
     """
-    out = np.empty((len(blocks), width), dtype=bool)
-    step = max(1, CHUNK_WORDS // width)
-    inside, window = np.arange(width), np.arange(2 * width)
-    for part in range(0, len(blocks), step):
-        starts = blocks[part:part + step, None]
-        block, after = words[starts + inside], words[starts + width + window]
-        squares = np.concatenate((np.zeros((len(after), 1), "u8"), np.cumsum(_modulo(after * after), axis=1, dtype="u8")), axis=1)
-        both = _modulo(_modulo(block * block).sum(axis=1, keepdims=True) + squares[:, width:2 * width] - squares[:, :width])
-        # A block in reverse turns the convolution into a sum over equal places.
-        reverse = np.zeros_like(after)
-        reverse[:, -inside % (2 * width)] = block
-        products = back(_modulo(transform(reverse) * transform(after)))[:, :width]
-        out[part:part + step] = _modulo(products + products) == both
+    out = np.empty((len(asked), width), dtype=bool)
+    inside = np.arange(width)
+    negative = np.concatenate([[0], *[np.arange(2 * n - 1, n - 1, -1) for n in 2 ** np.arange(width.bit_length())]])
+    step = max(1, PORTION_WORDS // width)
+    for part in range(0, len(asked), step):
+        at = asked[part:part + step]
+        low = at[0]
+        at = at - low
+        padded = np.zeros((2 * width, at[-1] + 3), "u8")
+        padded[:width] = words[blocks[low:low + padded.shape[1]] + inside[:, None]]
+        squares = np.cumsum(_modulo(padded[:width] * padded[:width]), axis=0, dtype="u8")
+        # The window from place j on: the next block without its first j words, and as many of the one after it.
+        both = np.repeat((squares[-1, at] + squares[-1, at + 1])[None], width, axis=0)
+        both[1:] += squares[:-1, at + 2] + (PRIME * np.uint64(width) - squares[:-1, at + 1])
+        spectrum = transform(padded)
+        second = spectrum[:, at + 2]
+        second[width:] = PRIME - second[width:]
+        products = back(_modulo(spectrum[:, at][negative] * (spectrum[:, at + 1] + second)))[:width]
+        out[part:part + step] = (_modulo(products + products) == _modulo(both)).T
     return out
 
 
@@ -108,17 +132,18 @@ def find_runs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     reach = np.zeros(len(words), "i8")
     width = 1
     while REPEATS * width <= longest:
-        per_text = np.where(sizes >= max(SHORTEST, REPEATS * width), sizes // width, 0)
+        # All whole blocks of a text and the one after them.
+        per_text = np.where(sizes >= max(SHORTEST, REPEATS * width), sizes // width + 1, 0)
         text_of = np.repeat(np.arange(len(texts)), per_text)
         nth = np.arange(len(text_of)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         blocks = begins[text_of] + nth * width
+        asked = np.flatnonzero(nth < per_text[text_of] - 2)
         # A window's places past the text match nothing, as those words occur once.
-        recurs = recurrences(words, blocks, width)
+        recurs = recurrences(words, blocks, asked, width)
         # In a run, the next block recurs at the same distance.
-        follows = np.zeros_like(recurs)
-        follows[:-1] = recurs[1:] & (text_of[1:] == text_of[:-1])[:, None]
-        block, distance = np.nonzero(recurs & follows)
-        seeds, distance = blocks[block], distance + width
+        follows = np.flatnonzero(text_of[asked[1:]] == text_of[asked[:-1]])
+        block, distance = np.nonzero(recurs[follows] & recurs[follows + 1])
+        seeds, distance = blocks[asked[follows[block]]], distance + width
         # Within a run of a smaller period, a longer one is nothing new.
         seeds, distance = seeds[new := np.maximum.accumulate(reach)[seeds] < seeds + distance + width], distance[new]
         for period in np.unique(distance).tolist():

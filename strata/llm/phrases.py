@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 from strata.session import shared_root
 
 FILTER_BITS = 27
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 21
 BASE = 0x9E3779B97F4A7C15
 # A value for each byte.
 LETTERS = np.array([xxh64_intdigest(bytes([byte])) for byte in range(256)], "u8")
