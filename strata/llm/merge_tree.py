@@ -197,9 +197,11 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of each text."""
         split = [self.words(text) for text in texts]
+        words = set(chain.from_iterable(split))
+        new = words.difference(self.known)
         if len(self.known) > KNOWN_WORDS:
-            self.known = dict(self.special)
-        self.learn(set(chain.from_iterable(split)).difference(self.known))
+            self.known = self.special | {word: self.known[word] for word in words - new}
+        self.learn(new)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype("i4")
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "i4")))
@@ -240,10 +242,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     at = encoded.columns.index("ids")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
+        pieces = np.full(max(shared.value, default=-1) + 1, b"", dtype=object)
+        pieces[list(shared.value)] = list(shared.value.values())
         for batch in batches:
-            # One text's ids at a time become Python numbers.
-            texts = [b"".join(map(pieces.__getitem__, ids.as_py() or ())).decode("utf-8", "replace") for ids in batch.column(at)]
+            # One text's pieces at a time.
+            texts = [b"".join(pieces[ids.values.to_numpy()].tolist() if ids.is_valid else ()).decode("utf-8", "replace") for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, "string")], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
