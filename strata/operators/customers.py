@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import email_domain, is_blank, key_text, keyed_choice, normalized_key
-from strata.functions.lookups import ISO_CODE_CHOICES
+from strata.functions.columns import (
+    email_domain,
+    epoch_seconds_to_timestamp,
+    is_blank,
+    key_text,
+    keyed_choice,
+    lookup,
+    normalized_key,
+    timestamp_literal,
+)
+from strata.functions.lookups import COUNTRY_CODES_BY_KEY, ISO_CODE_CHOICES
+from strata.operators.components import connected_components
 from strata.operators.dedupe import latest_per_key
 
 PROFILE_FIELDS = ("first_name:STRING,last_name:STRING,gender:STRING,"
@@ -90,3 +103,56 @@ def check_counts(with_failures: DataFrame) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rows"))
                       for r in [*CHECK_REASONS, "total"]])
     return counts.select(F.inline(pairs))
+
+
+def linked_accounts(records: DataFrame, parts: int = 16) -> DataFrame:
+    """Each customer's group: all customers connected through shared email addresses.
+
+    ``group_id`` is the group's smallest customer_id.  Every holder of an
+    address is tied to its smallest one, in two steps over ``parts`` groups, so
+    that a very common address neither gives all pairs nor meets in one task.
+    """
+    held = (records.select("customer_id", normalized_key("email").alias("email")).where("email != ''").distinct()
+            .withColumn("part", F.pmod(F.xxhash64("customer_id"), F.lit(parts))))
+    firsts = held.groupBy("email", "part").agg(F.min("customer_id").alias("first"))
+    least = firsts.groupBy("email").agg(F.min("first").alias("least"))
+    links = (held.join(firsts, ["email", "part"]).select(F.col("customer_id").alias("a"), F.col("first").alias("b"))
+             .union(firsts.join(least, "email").select("first", "least")).where("a != b"))
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    members = groups.join(sizes, "component").withColumnRenamed("node", "customer_id")
+    return (records.select("customer_id").distinct().join(members, "customer_id", "left")
+            .select("customer_id", F.coalesce("component", "customer_id").alias("group_id"),
+                    F.coalesce("size", F.lit(1)).cast("bigint").alias("group_size")))
+
+
+def profile_country_codes(records: DataFrame) -> DataFrame:
+    """Per customer the country code of the newest record whose profile names a known country, else null.
+
+    Of records changed at the same time, the alphabetically first code counts.
+    """
+    coded = records.select("customer_id", "updated", lookup(COUNTRY_CODES_BY_KEY, country_key(F.col("profile"))).alias("code"))
+    newest_first = F.struct(F.col("updated").isNull(), -F.unix_micros("updated"), F.col("code"))
+    return coded.groupBy("customer_id").agg(F.min_by("code", F.when(F.col("code").isNotNull(), newest_first)).alias("code"))
+
+
+def active_customers(records: DataFrame, orders: DataFrame, cutoff: datetime | str) -> DataFrame:
+    """Ids of customers with a record or an order dated at or after ``cutoff``."""
+    since = timestamp_literal(cutoff)
+    ordered = orders.where(epoch_seconds_to_timestamp("order_timestamp") >= since)
+    return records.where(F.col("updated") >= since).select("customer_id").union(ordered.select("customer_id")).distinct()
+
+
+PERSONAL_COLUMNS = ("email", "profile")
+
+
+def flag_inactive(held: DataFrame, active: DataFrame) -> DataFrame:
+    """Add ``erased``: true where the row's customer is not in ``active``."""
+    ids = active.select(F.col("customer_id").cast(held.schema["customer_id"].dataType).alias("customer_id"), F.lit(False).alias("erased"))
+    return held.join(ids, "customer_id", "left").select(*held.columns, F.coalesce("erased", F.lit(True)).alias("erased"))
+
+
+def erase_inactive(held: DataFrame, active: DataFrame, personal: Sequence[str] = PERSONAL_COLUMNS) -> DataFrame:
+    """The same rows without the personal data of customers who are not in ``active``."""
+    flagged = flag_inactive(held, active)
+    return flagged.select(*[F.when(~F.col("erased"), F.col(c)).alias(c) if c in personal else F.col(c) for c in held.columns])

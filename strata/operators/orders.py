@@ -7,9 +7,10 @@ of an order is the row from the latest-landed file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.columns import utc_date_from_epoch
 from strata.operators.dedupe import latest_per_key
 
 LATE_AFTER_SECONDS = 8 * 24 * 3600
@@ -90,3 +91,47 @@ def landing_file_report(orders: DataFrame) -> DataFrame:
                     (F.col("rows") - F.col("_distinct")).alias("copies"),
                     F.coalesce("redelivered", F.lit(0)).cast("bigint").alias("redelivered"),
                     "late_rows"))
+
+
+def revenue_restatements(orders: DataFrame) -> DataFrame:
+    """How each delivery changed the orders and revenue reported for each day.
+
+    A delivery's row of an order takes back what the order's row before it
+    counted for, and adds its own figures; days are then summed up from these
+    changes alone, so no delivery needs the orders before it again.
+    """
+    delivery = ["landed_at", "landing_file"]
+    versions = orders.groupBy("order_id", *delivery).agg(F.max(F.struct("order_timestamp", "total")).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("order_id").orderBy(*delivery))
+    changed = versions.withColumn("was", before).where(~F.col("now").eqNullSafe(F.col("was")))
+
+    def counted(version: str, sign: int) -> Column:
+        total = F.coalesce(F.col(f"{version}.total"), F.lit(0))
+        return F.struct(utc_date_from_epoch(f"{version}.order_timestamp").alias("order_date"),
+                        F.lit(sign).cast("bigint").alias("orders"), (sign * total).cast("bigint").alias("revenue"))
+
+    daily = (changed.select(*delivery, F.inline(F.array(counted("now", 1), counted("was", -1))))
+             .where("order_date IS NOT NULL").groupBy(*delivery, "order_date")
+             .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+             .where("orders != 0 OR revenue != 0"))
+    # One row per delivery and day: a day's window holds at most as many rows as there are deliveries.
+    so_far = Window.partitionBy("order_date").orderBy(*delivery).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = {c: F.sum(c).over(so_far) for c in ("orders", "revenue")}
+    figures = [column.alias(f"{c}_{when}") for c, total in after.items()
+               for when, column in (("before", total - F.col(c)), ("after", total))]
+    return daily.select(*delivery, "order_date", *figures)
+
+
+def with_known_books(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``books_known``: whether every line of the order names a book of the catalog.
+
+    Only ids missing from the catalog travel back to the orders, as one short
+    list per order, and each row checks its own lines: no row is repeated.
+    """
+    ids = F.transform("books", lambda line: line["book_id"])
+    named = orders.select("order_id", F.explode(ids).alias("book_id")).where("book_id IS NOT NULL")
+    missing = named.select("book_id").distinct().join(catalog, "book_id", "left_anti")
+    per_order = named.join(missing, "book_id").groupBy("order_id").agg(F.collect_set("book_id").alias("_missing"))
+    unknown = F.exists(ids, lambda book: book.isNull() | F.coalesce(F.array_contains("_missing", book), F.lit(False)))
+    return (orders.join(per_order, "order_id", "left")
+            .withColumn("books_known", ~F.coalesce(unknown, F.lit(False))).drop("_missing"))

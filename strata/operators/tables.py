@@ -2,8 +2,8 @@
 
 Tables are catalog tables in Parquet (the format is a parameter).  Parquet
 overwrites are not atomic: a failure part-way through a replace can leave
-the table empty, so in-place rewrites stage their result in a second table
-first and only then replace the original from it.
+the table empty, so in-place rewrites store their result as a second table
+first, which then takes the original's name.
 """
 
 from __future__ import annotations
@@ -62,17 +62,32 @@ def rewrite_in_place(spark: SparkSession, name: str, transform: Callable[[DataFr
                      partition_by: str | Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a table, transform it and store the result under the same name.
 
-    Spark cannot overwrite a table it is reading, so the result is written to
-    a staging table first; the staging table is dropped only after the
-    original has been replaced from it.
+    ``partition_by`` defaults to the table's own partition columns.
     """
-    staged = _staging_name(name)
-    replace_table(transform(spark.table(name)), staged, partition_by, fmt)
-    replace_table(spark.table(staged), name, partition_by, fmt)
-    spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    if partition_by is None:
+        partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    replace_read_table(transform(spark.table(name)), name, partition_by, fmt)
     return spark.table(name)
 
 
+def replace_read_table(df: DataFrame, name: str, partition_by: str | Sequence[str] | None = None,
+                       fmt: str = "parquet") -> None:
+    """Replace a table by rows that were computed from it.
+
+    Spark cannot overwrite a table it is reading, so the rows are written once
+    to a second table, which takes the first one's name when it is complete.
+    After a failure between the two steps the rows are found under the
+    second name, ``{name}__staging_...``.
+    """
+    spark, staged = df.sparkSession, _staging_name(name)
+    replace_table(df, staged, partition_by, fmt)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        # The catalog still knows the partitions by the folders of the second name.
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+
 def fill_table(spark: SparkSession, source: str, transform: Callable[[DataFrame], DataFrame],
                target: str | None = None, mode: str = "overwrite",
                partition_by: str | Sequence[str] | None = None) -> DataFrame:

@@ -7,16 +7,18 @@ fresh database under the session's shared folder for their run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.sql import register_email_url
+from strata.functions.sql import register_country_pick, register_email_url
 from strata.operators import books, customers, orders
 from strata.operators.conform import conform
 from strata.operators.enrich import dedupe_columns
-from strata.plans import reports
+from strata.plans import reports, shop
 from strata.sources.files import read_dataset
-from strata.sources.rules import ColumnRule
+from strata.sources.rules import ColumnRule, JoinRule
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -187,3 +189,29 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
 def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers inactive for more than 180 days before the latest order, with their country."""
     return reports.customer_churn_flags(_t(spark, folder, "book_orders"), _t(spark, folder, "customer_records"))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed order file and day, the orders and revenue reported before and after it."""
+    return orders.revenue_restatements(_t(spark, folder, "book_orders"))
+
+
+def link_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of customers who share an email address, directly or through others."""
+    return customers.linked_accounts(_t(spark, folder, "customer_records"))
+
+
+def reference_name_gaps(spark: SparkSession, folder: str, rules: Sequence[JoinRule] = tuple(shop.NAME_GAP_RULES)) -> DataFrame:
+    """Country names of the three reference feeds with their rows in each."""
+    counts = {"country": reports.name_counts(_t(spark, folder, "country_feed"), "Country", "country_rows"),
+              "currency": reports.name_counts(_t(spark, folder, "currency_feed"), "country", "currency_rows"),
+              "towns": reports.name_counts(_t(spark, folder, "town_feed"), "country", "town_rows")}
+    return reports.reference_name_gaps(counts, rules)
+
+
+def customer_country_codes(spark: SparkSession, folder: str, env: str = shop.DEFAULT_ENV) -> DataFrame:
+    """Each customer's country code: from the profile, or drawn by the environment's SQL function."""
+    draw = register_country_pick(spark, env, shop.DEFAULT_SEED)
+    return spark.sql(
+        f"""SELECT customer_id, coalesce(code, {draw}(CAST(customer_id AS STRING))) AS iso_code, code IS NULL AS drawn
+        FROM {{coded}}""", coded=customers.profile_country_codes(_t(spark, folder, "customer_records")))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from strata.operators.conform import STAMP_COLUMN, conform_table, parse_type_name, stamp
 from strata.operators.enrich import enrich
-from strata.operators.tables import replace_table
+from strata.operators.tables import replace_read_table, replace_table
 from strata.sources.files import read_table
 from strata.sources.rules import ColumnRule, JoinRule, Namespace, bare_name
 
@@ -130,10 +130,7 @@ def enrich_target(spark: SparkSession, target: str, rules: Sequence[JoinRule], n
     output = rules[0].enriched_table_name or target
     name = namespace.resolve(output)
     if output == target:
-        staged = name.rstrip("`") + "__enriched`" if name.endswith("`") else name + "__enriched"
-        replace_table(out, staged)
-        replace_table(spark.table(staged), name)
-        spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        replace_read_table(out, name)
     else:
         replace_table(out, name)
     return name, spark.table(name)

@@ -8,23 +8,28 @@ one partial row per task rather than every order line.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
+    blank_to_null,
     epoch_seconds_to_timestamp,
     key_text,
     keyed_uniform,
     lenient_int,
+    normalized_key,
     utc_date_from_epoch,
     utc_month_from_epoch,
 )
 from strata.operators.books import latest_catalog, parse_export_lines
 from strata.operators.customers import country_key, email_domains, latest_profiles, tag_iso_code
-from strata.operators.dedupe import first_per_key_by_max, latest_per_key
-from strata.operators.enrich import join_chain
+from strata.operators.dedupe import first_per_key_by_max, latest_per_key, prevailing_values
+from strata.operators.enrich import enrich, join_chain, spread_join
 from strata.operators.orders import current_orders, order_lines
 from strata.operators.running import running_aggregate, running_aggregates
+from strata.sources.rules import JoinRule, bare_name
 
 
 def catalog_of(lines: DataFrame) -> DataFrame:
@@ -281,9 +286,9 @@ def sample_orders_by_month(orders: DataFrame, seed: str = "42", fraction: float
 def order_lines_enriched(orders: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
     """One row per line of every current order with catalog attributes and the buyer's country.
 
-    The country joins whole orders, so a large buyer's lines are not gathered by buyer.
+    A large buyer's orders, and those without a buyer, are dealt over several tasks.
     """
-    current = current_orders(orders).join(buyer_countries(records), "customer_id", "left")
+    current = spread_join(current_orders(orders), buyer_countries(records), "customer_id", "order_id", "left")
     exploded = order_lines(current, "order_id", "customer_id", "order_timestamp", "country_key")
     catalog = catalog_of(lines).select("book_id", "title", "category", F.col("price").alias("list_price"))
     return (exploded.join(catalog, "book_id", "left")
@@ -312,9 +317,12 @@ def customers_without_orders(records: DataFrame, orders: DataFrame) -> DataFrame
 
 
 def orders_with_known_customer(orders: DataFrame, records: DataFrame) -> DataFrame:
-    """Order rows (copies kept) whose buyer has at least one customer record."""
+    """Order rows (copies kept) whose buyer has at least one customer record.
+
+    A large buyer's orders are dealt over several tasks.
+    """
     known = records.select("customer_id").distinct()
-    return orders.join(known, "customer_id", "left_semi").select(*orders.columns)
+    return spread_join(orders, known, "customer_id", "order_id", "left_semi").select(*orders.columns)
 
 
 def orders_customer_as_of(orders: DataFrame, records: DataFrame) -> DataFrame:
@@ -450,3 +458,30 @@ def customer_churn_flags(orders: DataFrame, records: DataFrame, after_days: int
     return (last.join(buyer_countries(records), "customer_id", "left")
             .select("customer_id", "country_key", epoch_seconds_to_timestamp("_last").alias("last_order"),
                     inactive.alias("days_inactive"), (inactive > F.lit(after_days)).alias("churned")))
+
+
+def name_counts(feed: DataFrame, column: str, rows: str) -> DataFrame:
+    """Rows per country name, compared without case and outer spaces."""
+    return (feed.select(normalized_key(column).alias("country_key")).where("country_key != ''")
+            .groupBy("country_key").agg(F.count(F.lit(1)).alias(rows)))
+
+
+def reference_name_gaps(counts: Mapping[str, DataFrame], rules: Sequence[JoinRule]) -> DataFrame:
+    """Every country name of the feeds with its rows in each; 0 shows a gap.
+
+    ``counts`` holds the ``name_counts`` of each feed under the names the join
+    rules use.
+    """
+    left = counts[bare_name(rules[0].target_table)]
+    joined = enrich(left, rules[0].join_source_alias,
+                    [(counts[bare_name(r.join_table)], r.join_alias, r.join_type, r.join_condition) for r in rules])
+    keys = [c for c in joined.columns if c.startswith("country_key")]
+    return joined.select(F.coalesce(*keys).alias("country_key"),
+                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in joined.columns if c not in keys])
+
+
+def town_register(towns: DataFrame) -> DataFrame:
+    """One row per town name with its most frequent code and country."""
+    named = towns.select(normalized_key("town").alias("town_key"), blank_to_null(normalized_key("country")).alias("country_key"),
+                         blank_to_null(F.upper(F.trim("cod_town"))).alias("cod_town")).where("town_key != ''")
+    return prevailing_values(named, "town_key", ["country_key", "cod_town"])

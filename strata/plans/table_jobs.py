@@ -7,6 +7,9 @@ and returns the stored result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,9 +17,12 @@ from pyspark.sql.utils import AnalysisException
 
 from strata.operators import books, customers, fill, orders
 from strata.operators.conform import STAMP_COLUMN, conform_table
+from strata.operators.dedupe import first_per_key_by_max
+from strata.operators.enrich import broadcast_if_small, split_by_match
 from strata.operators.tables import (
     batch_winners,
     create_keyed_table,
+    fill_table,
     key_bucket,
     read_keyed_table,
     replace_table,
@@ -27,7 +33,7 @@ from strata.operators.tables import (
 )
 from strata.plans import layers, reports, shop
 from strata.sources.files import read_dataset
-from strata.sources.rules import load_column_rules, load_join_rules, resolve_rule_environment
+from strata.sources.rules import JoinRule, bare_name, load_column_rules, load_join_rules, resolve_rule_environment
 from strata.streaming.jobs import customer_order, customer_replaces
 
 AS_OF = shop.DEFAULT_AS_OF
@@ -334,3 +340,65 @@ def merge_order_redeliveries(spark: SparkSession, folder: str, buckets: int | No
     ns = shop.run_namespace(spark)
     return _merge_files(spark, rows, "landing_file", files, ns.table("silver_dev", "orders_current"),
                         ["order_id"], order_replaces, order_order(), buckets)
+
+
+# ---------------------------------------------------------------- bands, gates, registers, erasure
+
+def order_value_bands(spark: SparkSession, folder: str, bands: DataFrame | None = None,
+                      rule: JoinRule = shop.VALUE_BAND_RULE) -> DataFrame:
+    """Current orders joined to the value bands their totals fall in; bands without orders stay."""
+    ns = shop.run_namespace(spark)
+    if bands is None:
+        bands = spark.createDataFrame(shop.VALUE_BANDS, "band string, low bigint, high bigint")
+    current = first_per_key_by_max(_t(spark, folder, "book_orders"), ["order_id"], ["landed_at", "landing_file", "total"], ["total"])
+    tables = {bare_name(rule.target_table): current, bare_name(rule.join_table): broadcast_if_small(bands)}
+    _, written = layers.enrich_target(spark, rule.target_table, [rule], ns, AS_OF, tables=tables)
+    return written.select("order_id", "total", "band")
+
+
+def order_reference_gate(spark: SparkSession, folder: str, rule: JoinRule = shop.KNOWN_BUYER_RULE) -> DataFrame:
+    """Delivered orders with known buyer and books stored for enrichment, all others with a reason.
+
+    ``rule`` is a semi or anti join to the customers; the orders it keeps pass.
+    """
+    ns = shop.run_namespace(spark)
+    passed, stopped = split_by_match(_t(spark, folder, "book_orders"), rule.join_source_alias,
+                                     (_t(spark, folder, "customer_records"), rule.join_alias, rule.join_type, rule.join_condition))
+    checked = orders.with_known_books(passed, reports.catalog_of(_t(spark, folder, "book_export_lines")).select("book_id"))
+    accepted, rejected = ns.resolve(rule.enriched_table_name), ns.table("silver_dev", "orders_rejected")
+    replace_table(checked.where("books_known").drop("books_known"), accepted)
+    replace_table(checked.where("NOT books_known").drop("books_known").withColumn("reason", F.lit("book"))
+                  .union(stopped.withColumn("reason", F.lit("buyer"))), rejected)
+    return (spark.table(accepted).select("order_id", "landing_file", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
+            .union(spark.table(rejected).select("order_id", "landing_file", F.lit(False), "reason")))
+
+
+def town_register(spark: SparkSession, folder: str, transform: layers.Transform = reports.town_register) -> DataFrame:
+    """The conformed towns consolidated by ``transform`` into a second table."""
+    ns = shop.run_namespace(spark)
+    towns = ns.table("silver_dev", "towns")
+    replace_table(fill.fill_town_code(_unstamped(spark, folder, "towns", "town_feed")), towns)
+    return fill_table(spark, towns, transform, ns.table("silver_dev", "town_register"))
+
+
+def erase_inactive_customers(spark: SparkSession, tables: Sequence[str], active: DataFrame) -> None:
+    """Erase the personal data of customers not in ``active`` from stored tables that have a customer_id."""
+    for name in tables:
+        rewrite_in_place(spark, name, lambda held: customers.erase_inactive(held, active))
+
+
+def purge_inactive_customers(spark: SparkSession, folder: str, cutoff: datetime | str = shop.INACTIVE_SINCE) -> DataFrame:
+    """Raw customer records after erasing inactive customers from raw, conformed and enriched tables."""
+    ns = shop.run_namespace(spark)
+    records, delivered = _t(spark, folder, "customer_records"), _t(spark, folder, "book_orders")
+    raw = ns.table("bronze_dev", "customers")
+    replace_table(records, raw)
+    _enrich_inputs(spark, folder, ns, {"customers", "orders", "country"})
+    rules = layers.group_join_rules(load_join_rules(_t(spark, folder, "join_rules"), ENV))
+    enriched = [layers.enrich_target(spark, left, members, ns, AS_OF)[0]
+                for left, members in rules.items() if bare_name(left) in ("customers", "orders")]
+    known = ns.table("silver_dev", "active_customers")
+    replace_table(customers.active_customers(records, delivered, cutoff), known)
+    active = spark.table(known)
+    erase_inactive_customers(spark, [raw, ns.table("silver_dev", "customers"), *enriched], active)
+    return customers.flag_inactive(spark.table(raw), active)

@@ -21,6 +21,7 @@ from strata.functions.columns import (
     utc_date_from_timestamp,
 )
 from strata.operators.conform import STAMP_COLUMN, conform
+from strata.operators.enrich import spread_join
 from strata.operators.tables import (
     PART_COLUMN,
     create_keyed_table,
@@ -149,6 +150,32 @@ def stream_orders_first_arrival(spark: SparkSession, landing: str, table: str, c
     return spark.table(table)
 
 
+ORDER_DDL = ("order_id bigint, order_timestamp bigint, customer_id bigint, quantity bigint, total bigint, "
+             "books array<struct<book_id:string,quantity:bigint,subtotal:bigint>>")
+
+
+def stream_orders_await_customer(spark: SparkSession, orders_landing: str, customers_landing: str, table: str, checkpoint: str,
+                                 max_files_per_trigger: int | None = 1, parts: int = 8,
+                                 state_store: str | None = ROCKSDB_PROVIDER,
+                                 state_partitions: int | None = None) -> DataFrame:
+    """Append each different order row once a record of its buyer has arrived, before or after it.
+
+    Both streams are freed of copies and joined; the join's state keeps orders
+    that wait and customers already seen, so neither the order in which files
+    arrive nor a restart changes the table.  A buyer's orders are dealt over
+    ``parts`` groups, so that a large buyer's don't wait in one task.  Every
+    order may still be delivered again, so the state grows with all orders.
+    """
+    orders = (_stream(spark, orders_landing, T.StructType.fromDDL(ORDER_DDL), max_files_per_trigger=max_files_per_trigger)
+              .where("customer_id IS NOT NULL").dropDuplicates())
+    known = (_stream(spark, customers_landing, T.StructType.fromDDL("customer_id bigint"), "json", max_files_per_trigger)
+             .where("customer_id IS NOT NULL").dropDuplicates())
+    released = spread_join(orders, known, "customer_id", "order_id", parts=parts).select(*orders.columns)
+    settings = _state_settings(spark, state_store, state_partitions)
+    _start_with(spark, settings, lambda: _append_to_table(released, table, checkpoint))
+    return spark.table(table)
+
+
 def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = 1,
                           state_store: str | None = ROCKSDB_PROVIDER,

@@ -162,4 +162,28 @@ def test_customer_upsert_stream(spark, scratch, db):
     landing.land([(1, "old", None, d(1), "f2"), (2, "b2", None, None, "f2"), (3, "c", None, d(3), "f2")], ddl, fmt="json")
     out = streams.stream_customer_upsert(spark, f"{scratch}/customers", f"{db}.current", f"{scratch}/cp")
     got = {r.customer_id: (r.email, r.source_file) for r in out.collect()}
-    assert got == {1: ("a", "f1"), 2: ("b2", "f2"), 3: ("c", "f2")}
+    # Neither record of customer 2 is dated, so either may stand.
+    assert got.pop(2) in {("b", "f1"), ("b2", "f2")}
+    assert got == {1: ("a", "f1"), 3: ("c", "f2")}
+    stored = sorted(map(tuple, out.collect()), key=repr)
+    landing.land([(1, "old", None, d(1), "f2"), (2, "b2", None, None, "f2"), (3, "c", None, d(3), "f2")], ddl, fmt="json")
+    again = streams.stream_customer_upsert(spark, f"{scratch}/customers", f"{db}.current", f"{scratch}/cp")
+    assert sorted(map(tuple, again.collect()), key=repr) == stored
+
+
+@pytest.mark.parametrize("customers_first", [True, False])
+def test_orders_wait_for_their_customer(spark, scratch, db, customers_first):
+    """The same orders are released whatever arrives first, with a restart after every file."""
+    b = [("B1", 1, 5)]
+    waiting, corrected = (1, 86400, 7, 1, 5, b), (1, 86400, 7, 2, 12, b)
+    deliveries = [[waiting, waiting, (2, None, 8, None, None, None)], [waiting, corrected, (3, 1, None, 1, 1, []), (4, 1, 9, 1, 1, [])]]
+    people = [[(7,), (7,)], [(8,), (7,)]]
+    orders, customers = Landing(spark, f"{scratch}/orders"), Landing(spark, f"{scratch}/customers")
+    steps = [(customers, rows, "customer_id bigint", "json") for rows in people], [(orders, rows, ORDER_DDL, "parquet") for rows in deliveries]
+    first, last = steps if customers_first else steps[::-1]
+    for landing, rows, ddl, fmt in [first[0], last[0], last[1], first[1]]:
+        landing.land(rows, ddl, fmt)
+        out = streams.stream_orders_await_customer(
+            spark, f"{scratch}/orders", f"{scratch}/customers", f"{db}.released", f"{scratch}/cp", parts=2, state_partitions=2)
+    got = sorted((r.order_id, r.quantity, r.total, r.books and len(r.books)) for r in out.collect())
+    assert got == [(1, 1, 5, 1), (1, 2, 12, 1), (2, None, None, None)]
