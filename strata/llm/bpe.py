@@ -11,8 +11,11 @@ the size of the table of frequent words changes the speed, never the result.
 from __future__ import annotations
 
 import base64
+from array import array
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,13 @@ def _slot(key: Column, slots: int) -> Column:
     return F.crc32(key).bitwiseAND(slots - 1).cast("int")
 
 
+def _filed(slots: np.ndarray, count: int, columns: dict[str, pa.Array]) -> pa.ListArray:
+    """Rows as one list of structs for each of ``count`` slots."""
+    order = np.argsort(slots, kind="stable")
+    rows = pa.StructArray.from_arrays([column.take(pa.array(order)) for column in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(slots[order], np.arange(count + 1)), "int32"), rows)
+
+
 def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
     """The rank map as one value, made for folding words.
 
@@ -53,15 +63,17 @@ def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
     """
     if max(ranks.values(), default=0) >= NO_RANK:
         raise ValueError(f"ranks must be below {NO_RANK}")
-    pairs: list[list] = [[] for _ in range(PAIR_SLOTS)]
-    pieces: list[list] = [[] for _ in range(PIECE_SLOTS)]
+    pairs, joined = array("q"), array("q")
     for piece, rank in ranks.items():
-        pieces[crc32(piece) & PIECE_SLOTS - 1].append((bytearray(piece), rank))
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                pair = left << ID_BITS | right
-                pairs[pair % PAIR_SLOTS].append((pair, rank << RANK_AT))
+                pairs.append(left << ID_BITS | right)
+                joined.append(rank << RANK_AT)
+    places = np.array([crc32(piece) & PIECE_SLOTS - 1 for piece in ranks])
+    pair = np.array(pairs, "i8")
+    filed_pairs = _filed(pair % PAIR_SLOTS, PAIR_SLOTS, {"pair": pa.array(pair), "rank": pa.array(np.array(joined, "i8"))})
+    filed_pieces = _filed(places, PIECE_SLOTS, {"piece": pa.array(ranks, "binary"), "id": pa.array(ranks.values(), "int32")})
     # These bits of the checksum differ for any two different bytes or pairs of bytes.
     firsts, lasts = [0] * (1 << 16), [0] * (1 << 8)
     for a in range(256):
@@ -70,9 +82,8 @@ def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
         for b in range(256):
             two = bytes([a, b])
             firsts[crc32(two) >> 8 & 0xFFFF] = ranks.get(two, NO_RANK) << RANK_AT | ranks[one]
-    rows = spark.createDataFrame([(pairs, pieces, firsts, lasts)], """
-        pairs array<array<struct<pair: bigint, rank: bigint>>>, pieces array<array<struct<piece: binary, id: int>>>,
-        firsts array<bigint>, lasts array<bigint>""")
+    columns = {"pairs": filed_pairs, "pieces": filed_pieces, "firsts": pa.array(firsts), "lasts": pa.array(lasts)}
+    rows = spark.createDataFrame(pa.table({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}))
     return rows.select(F.struct(F.transform("pairs", F.map_from_entries).alias("pairs"), F.transform("pieces", F.map_from_entries).alias("pieces"),
                                 "firsts", "lasts")).scalar()
 

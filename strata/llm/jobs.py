@@ -94,11 +94,11 @@ def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -
     return hashed_tokens(bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
 
 
-def hashed_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The number of ids, and hashes of the ids and of the bytes they decode to."""
+def hashed_tokens(encoded: DataFrame, ranks: dict[bytes, int], *more: str) -> DataFrame:
+    """The number of ids, and hashes of the ids and of the bytes they decode to; then the columns ``more``."""
     return bpe.decode(encoded, ranks).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"))
+        F.sha2("data", 256).alias("decoded_sha256"), *more)
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:

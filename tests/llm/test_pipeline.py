@@ -1,6 +1,11 @@
 """The corpus pipeline from stored documents to token ids."""
 
+import os
+
+import tiktoken
+
 import corpus_pipeline
+from strata.llm import bpe, jobs
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -20,4 +25,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     single = stages["near-duplicate removal"](spark, kept, str(tmp_path))
     assert single.schema == docs.schema and 12 not in {r["doc_id"] for r in single.collect()}
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert out and all(r["n_tokens"] > 0 for r in out) and len({r["doc_id"] for r in out}) == len(out)
+    assert out and all(r["n_tokens"] == len(r["ids"]) > 0 for r in out)
+
+    # The ids stand for the words that the mix takes of each document.
+    mixed = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        mixed = stage(spark, mixed, str(tmp_path))
+    encoding = tiktoken.Encoding("ranks", pat_str=r"\s|\S+", special_tokens={}, mergeable_ranks=bpe.read_ranks(
+        os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY)))
+    assert sorted((r["doc_id"], encoding.decode(r["ids"])) for r in out) == sorted((r["doc_id"], r["text"]) for r in mixed.collect())
+
+
+def test_empty_table(spark, tmp_path):
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"] and out.count() == 0
