@@ -41,9 +41,9 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids, with hashes of the ids and of the text decoded from them."""
+    """Each document's token ``ids``, with hashes of the ids and of the text decoded from them."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
-    return jobs.hashed_tokens(bpe.encode(docs, ranks), ranks)
+    return jobs.hashed_tokens(bpe.encode(docs, ranks), ranks, "ids")
 
 
 STAGES = [
