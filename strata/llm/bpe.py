@@ -27,7 +27,6 @@ ID_BITS, RANK_AT = 18, 45
 NO_RANK = (1 << ID_BITS) - 1
 PAIR_SLOTS = 196_613
 PIECE_SLOTS = 1 << 16
-WORD_SLOTS = 1 << 18
 FREQUENT_WORDS = 500_000
 
 
@@ -46,11 +45,17 @@ def _slot(key: Column, slots: int) -> Column:
     return F.crc32(key).bitwiseAND(slots - 1).cast("int")
 
 
-def _filed(slots: np.ndarray, count: int, columns: dict[str, pa.Array]) -> pa.ListArray:
-    """Rows as one list of structs for each of ``count`` slots."""
-    order = np.argsort(slots, kind="stable")
-    rows = pa.StructArray.from_arrays([column.take(pa.array(order)) for column in columns.values()], list(columns))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(slots[order], np.arange(count + 1)), "int32"), rows)
+def _hash_table(entries: DataFrame, slots: int) -> Column:
+    """Rows of ``slot``, ``key`` and ``value`` as one array of small maps, indexed by slot."""
+    filed = entries.groupBy("slot").agg(F.collect_list(F.struct("key", "value")).alias("entries"))
+    every = entries.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
+    ordered = every.join(filed, "slot", "left").agg(F.array_sort(F.collect_list(F.struct("slot", "entries"))).alias("slots"))
+    return ordered.select(F.transform("slots", lambda s: F.map_from_entries(s["entries"]))).scalar()
+
+
+def word_slots(limit: int) -> int:
+    """Slots for a table of ``limit`` words: a power of two, for one to two words each."""
+    return 1 << (limit // 2).bit_length()
 
 
 def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
@@ -70,10 +75,9 @@ def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
             if left is not None and right is not None:
                 pairs.append(left << ID_BITS | right)
                 joined.append(rank << RANK_AT)
-    places = np.array([crc32(piece) & PIECE_SLOTS - 1 for piece in ranks])
-    pair = np.array(pairs, "i8")
-    filed_pairs = _filed(pair % PAIR_SLOTS, PAIR_SLOTS, {"pair": pa.array(pair), "rank": pa.array(np.array(joined, "i8"))})
-    filed_pieces = _filed(places, PIECE_SLOTS, {"piece": pa.array(ranks, "binary"), "id": pa.array(ranks.values(), "int32")})
+    pair, pieces = np.array(pairs, "i8"), [crc32(piece) & PIECE_SLOTS - 1 for piece in ranks]
+    by_pair = pa.table({"slot": pa.array(pair % PAIR_SLOTS, "int32"), "key": pair, "value": np.array(joined, "i8")})
+    by_piece = pa.table({"slot": pa.array(pieces, "int32"), "key": pa.array(ranks, "binary"), "value": pa.array(ranks.values(), "int32")})
     # These bits of the checksum differ for any two different bytes or pairs of bytes.
     firsts, lasts = [0] * (1 << 16), [0] * (1 << 8)
     for a in range(256):
@@ -82,10 +86,9 @@ def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
         for b in range(256):
             two = bytes([a, b])
             firsts[crc32(two) >> 8 & 0xFFFF] = ranks.get(two, NO_RANK) << RANK_AT | ranks[one]
-    columns = {"pairs": filed_pairs, "pieces": filed_pieces, "firsts": pa.array(firsts), "lasts": pa.array(lasts)}
-    rows = spark.createDataFrame(pa.table({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}))
-    return rows.select(F.struct(F.transform("pairs", F.map_from_entries).alias("pairs"), F.transform("pieces", F.map_from_entries).alias("pieces"),
-                                "firsts", "lasts")).scalar()
+    tables = [_hash_table(spark.createDataFrame(by_pair), PAIR_SLOTS).alias("pairs"), _hash_table(spark.createDataFrame(by_piece), PIECE_SLOTS).alias("pieces")]
+    rows = spark.createDataFrame([(firsts, lasts)], "firsts array<bigint>, lasts array<bigint>")
+    return rows.select(F.struct(*tables, "firsts", "lasts")).scalar()
 
 
 def fold_word(word: Column, table: Column) -> Column:
@@ -139,11 +142,8 @@ def frequent_words(documents: DataFrame, ranks: Column, limit: int = FREQUENT_WO
     top = counts.orderBy(F.desc("count"), "word").limit(limit).repartition("word")
     folded = (top.select("word", ranks.alias("table"))
               .select("word", F.get(F.transform(F.array("table"), lambda t: fold_word(F.col("word"), t)), F.lit(0)).alias("ids")))
-    entries = folded.groupBy(_slot(F.col("word"), WORD_SLOTS).alias("slot")).agg(
-        F.collect_list(F.struct("word", "ids")).alias("entries"))
-    slots = documents.sparkSession.range(WORD_SLOTS).select(F.col("id").cast("int").alias("slot"))
-    ordered = slots.join(entries, "slot", "left").agg(F.array_sort(F.collect_list(F.struct("slot", "entries"))).alias("slots"))
-    return ordered.select(F.transform("slots", lambda s: F.map_from_entries(s["entries"]))).scalar()
+    slots = word_slots(limit)
+    return _hash_table(folded.select(_slot(F.col("word"), slots).alias("slot"), F.col("word").alias("key"), F.col("ids").alias("value")), slots)
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], limit: int = FREQUENT_WORDS) -> DataFrame:
@@ -157,7 +157,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], limit: int = FREQUENT_
     known = frequent_words(rows, table, limit)
 
     def ids(word: Column, ranks_: Column, known_: Column) -> Column:
-        return F.coalesce(F.element_at(F.get(known_, _slot(word, WORD_SLOTS)), word), fold_word(word, ranks_))
+        return F.coalesce(F.element_at(F.get(known_, _slot(word, word_slots(limit))), word), fold_word(word, ranks_))
 
     # One pass binds both tables, so that they stay out of the rows.
     tables = F.array(F.struct(F.col("ranks"), F.col("known")))
