@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from strata.llm import bpe, jobs, lines, mixing, quality, simhash
 from strata.session import new_work_dir
 
+# Words whose ids are looked up rather than worked out.  The table passes through the driver; its size changes only the speed.
+FREQUENT_WORDS = 200_000
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Only documents that pass the quality policy."""
@@ -43,7 +46,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ``ids``, with hashes of the ids and of the text decoded from them."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
-    return jobs.hashed_tokens(bpe.encode(docs, ranks), ranks, "ids")
+    return jobs.hashed_tokens(bpe.encode(docs, ranks, FREQUENT_WORDS), ranks, "ids")
 
 
 STAGES = [
