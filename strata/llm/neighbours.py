@@ -5,7 +5,8 @@ random hyperplane through the shard's centre that it lies on; a tree is the
 sorted array of these strings.
 A query descends to the longest prefix that its own string shares with any in
 the array.  It then ascends in all trees at once, one bit at a time, until the
-matching ranges hold enough candidates, whose exact distances decide.
+matching ranges hold enough entries.  Vectors that match in many trees, and by
+long prefixes, are the candidates; their exact distances decide.
 
 The index is cut into shards of bounded size, each with its own forest, and the
 queries into blocks; every block meets every shard.
@@ -20,48 +21,51 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TREES = 64
-BITS = 24
-SHARE = 0.35
+TREES = 256
+BITS = 16
+ENTRIES = 16
+SHARE = 0.15
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
 
 
 def hash_strings(vectors: np.ndarray, trees: int, bits: int, seed: int = 7) -> np.ndarray:
-    """A string of ``bits`` bits per vector and tree, as numbers."""
-    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * bits))
-    sides = (vectors @ planes > 0).reshape(len(vectors), trees, bits)
-    return sides @ (1 << np.arange(bits - 1, -1, -1, dtype="i8"))
+    """A string of ``bits`` bits per tree and vector, as numbers that start with the tree's own."""
+    random, places = np.random.default_rng(seed), 1 << np.arange(bits - 1, -1, -1)
+    strings = np.empty((trees, len(vectors)), "i4")
+    for tree in range(trees):
+        strings[tree] = (tree << bits) + (vectors @ random.standard_normal((vectors.shape[1], bits)) > 0) @ places
+    return strings
 
 
 class Forest:
-    """Sorted arrays of hash strings over some vectors."""
+    """Sorted arrays of hash strings over some vectors, one tree after another."""
 
     def __init__(self, vectors: np.ndarray, trees: int = TREES, bits: int = BITS):
-        self.vectors, self.trees, self.bits = vectors, trees, bits
+        self.size, self.trees, self.bits = len(vectors), trees, bits
         self.centre = vectors.mean(0)
         strings = hash_strings(vectors - self.centre, trees, bits)
-        self.order = np.argsort(strings, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(strings, self.order, axis=0)
-
-    def candidates(self, queries: np.ndarray, at_least: int) -> Iterator[np.ndarray]:
-        """For each query, the rows that share the longest prefixes with it, ``at_least`` or all."""
-        strings = hash_strings(queries - self.centre, self.trees, self.bits)
-        depths = np.arange(self.bits, -1, -1)
-        low = np.empty((len(queries), self.trees, len(depths)), "i4")
-        high = np.empty_like(low)
-        for tree in range(self.trees):
-            prefix = strings[:, tree, None] >> (self.bits - depths)
-            low[:, tree] = np.searchsorted(self.sorted[:, tree], prefix << (self.bits - depths))
-            high[:, tree] = np.searchsorted(self.sorted[:, tree], (prefix + 1) << (self.bits - depths))
-        for a, b in zip(low, high, strict=True):
-            found = np.zeros(len(self.vectors), bool)
-            for depth in range(int(np.argmax((b - a).sum(0) >= at_least)), len(depths)):
-                for tree in range(self.trees):
-                    found[self.order[a[tree, depth]:b[tree, depth], tree]] = True
-                if found.sum() >= at_least:
+        order = np.argsort(strings, axis=1, kind="stable")
+        self.rows = order.astype("i4").ravel()
+        self.sorted = np.take_along_axis(strings, order, axis=1).ravel()
+        self.lengths = np.ceil(np.log2(np.arange(1 << bits) + 1)).astype("i1")  # of numbers in bits
+
+    def candidates(self, queries: np.ndarray, at_most: int, entries: int = ENTRIES) -> Iterator[np.ndarray]:
+        """For each query, the ``at_most`` rows that share the longest prefixes with it in the most trees.
+
+        The ascent ends when the ranges hold ``entries`` times as many entries as there are rows.
+        """
+        for strings in hash_strings(queries - self.centre, self.trees, self.bits).T:
+            for free in range(self.bits + 1):
+                prefix = strings >> free
+                low, high = np.searchsorted(self.sorted, np.stack([prefix, prefix + 1]) << free)
+                if (high - low).sum() >= entries * self.size:
                     break
-            yield np.flatnonzero(found)
+            sizes = high - low
+            at = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+            depth = free + 1 - self.lengths[self.sorted[at] ^ np.repeat(strings, sizes)]
+            votes = np.bincount(self.rows[at], depth, self.size)
+            yield np.argpartition(-votes, at_most - 1)[:at_most]
 
 
 def _search(k: int, share: float):
@@ -88,7 +92,7 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, share: float = SH
     are all rows but the query's own.  ``score`` is the Euclidean distance in
     double precision, ties going to the smaller ``vec_id``.  Rows whose vector is
     null, empty, zero, or holds null or non-finite values take no part, nor do
-    rows without an id; only vectors of the most common length are compared.
+    rows without an id; vectors are compared with those of their own length.
     Rows that repeat an id with the same vector count once.  Equal vectors are
     indexed once, with their ``k`` + 1 smallest ids.
 
@@ -98,10 +102,6 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, share: float = SH
     clean = vectors.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vector")).where(
         F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    lengths = clean.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    clean = clean.where(F.size("vector") == lengths["n"])
     asked = clean.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), "vector")
 
     # Ranks under a limit are cut before the shuffle, however common a vector is.
@@ -115,13 +115,16 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, share: float = SH
     blocks = -(-queries.count() // BLOCK_QUERIES)
     spread = lambda n, salt: F.pmod(F.xxhash64(F.lit(salt), "row"), F.lit(n)).cast("int")
     all_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    index = distinct.select("row", "vector", spread(max(shards, 1), 0).alias("shard"), all_of(max(blocks, 1)).alias("block"))
-    wanted = queries.select("row", "vector", spread(max(blocks, 1), 1).alias("block"), all_of(max(shards, 1)).alias("shard")).toDF(
-        "row", "vector", "block", "shard")
-    found = index.groupBy("shard", "block").cogroup(wanted.groupBy("shard", "block")).applyInPandas(
+    width, group = F.size("vector").alias("width"), ("shard", "block", "width")
+    index = distinct.select("row", "vector", width, spread(max(shards, 1), 0).alias("shard"), all_of(max(blocks, 1)).alias("block"))
+    wanted = queries.select("row", "vector", width, spread(max(blocks, 1), 1).alias("block"), all_of(max(shards, 1)).alias("shard")).toDF(
+        "row", "vector", "width", "block", "shard")
+    found = index.groupBy(*group).cogroup(wanted.groupBy(*group)).applyInPandas(
         _search(k + 1, share), "query bigint, row bigint, distance double")
 
-    # Vectors become rows again, at most k + 1 for each, and each query leaves out its own.
+    # Only the nearest k + 1 vectors of all shards become rows again, and each query leaves out its own.
+    nearest_first = Window.partitionBy("query").orderBy("distance", "row")
+    found = found.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= k + 1)
     near = (searched.join(found, searched["row"] == found["query"]).select("query_id", found["row"], "distance")
             .join(distinct.select("row", "ids"), "row").select("query_id", "distance", F.explode("ids").alias("vec_id"))
             .where("vec_id != query_id"))

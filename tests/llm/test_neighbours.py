@@ -40,3 +40,9 @@ def test_few_and_no_vectors(spark, vectors):
     few = neighbours.nearest(vectors.where("vec_id in (0, 1, 2)")).collect()
     assert sorted((r["query_id"], r["vec_id"]) for r in few) == [(0, 1), (0, 2)]
     assert neighbours.nearest(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_meet_their_own_length(spark):
+    rows = [(i, [float(i + 1)] * 4, 0, "v", 1) for i in range(30)] + [(100 + i, [float(i + 1)] * 2, 0, "v", 1) for i in range(3)]
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in neighbours.nearest(spark.createDataFrame(rows, SCHEMA), k=5).collect()}
+    assert got == {(0, i): i for i in range(1, 6)} | {(100, 1): 101, (100, 2): 102}
