@@ -37,6 +37,7 @@ REACH = 2
 HIDDEN = 16
 PAD = CLASSES
 OFFSETS = [i for i in range(-REACH, REACH + 1) if i]
+FIRST_ROWS = np.arange(len(OFFSETS)) * (CLASSES + 1)  # of each offset in the input matrix
 
 
 def start_weights(seed: int = 0) -> dict[str, np.ndarray]:
@@ -65,26 +66,27 @@ def log_probabilities(weights: dict[str, np.ndarray], around: np.ndarray, tokens
 
 
 def _forward(weights: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    state = weights["hidden"] + sum(weights["in"][i][around[:, i]] for i in range(len(OFFSETS)))
+    state = weights["in"].reshape(-1, HIDDEN)[around + FIRST_ROWS].sum(1)
+    state += weights["hidden"]
     np.tanh(state, out=state)
     return state, state @ weights["out"] + weights["bias"]
 
 
 def learn(weights: dict[str, np.ndarray], around: np.ndarray, tokens: np.ndarray, rate: float, batch: int = 128) -> None:
     """Gradient steps over batches of windows, changing ``weights``."""
-    shape = weights["in"].shape
-    rows, cells = np.arange(shape[0]) * shape[1], np.arange(shape[2])
+    shape, cells = weights["in"].shape, np.arange(HIDDEN)
+    ones = np.ones(max(batch, CLASSES), "f4")  # products with it are faster than sums
     for i in range(0, len(tokens), batch):
         near, own = around[i:i + batch], tokens[i:i + batch]
         state, logits = _forward(weights, near)
-        error = np.exp(logits - logits.max(1, keepdims=True))
-        error *= 1 / (len(own) * error.sum(1, keepdims=True))
+        error = np.exp(logits, out=logits)
+        error *= (1 / (len(own) * (error @ ones[:CLASSES])))[:, None]
         error[np.arange(len(own)), own] -= 1 / len(own)
         back = (error @ weights["out"].T) * (1 - state * state)
         weights["out"] -= rate * (state.T @ error)
-        weights["bias"] -= rate * error.sum(0)
+        weights["bias"] -= rate * (ones[:len(own)] @ error)
         weights["hidden"] -= rate * back.sum(0)
-        places = ((near + rows)[:, :, None] * shape[2] + cells).ravel()
+        places = ((near + FIRST_ROWS)[:, :, None] * HIDDEN + cells).ravel()
         steps = np.bincount(places, np.repeat(rate * back[:, None], shape[0], 1).ravel(), weights["in"].size)
         weights["in"] -= steps.reshape(shape).astype("f4")
 
