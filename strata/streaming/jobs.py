@@ -142,7 +142,7 @@ def stream_orders_first_arrival(spark: SparkSession, landing: str, table: str, c
     The set of seen order ids is streaming state kept in the checkpoint, so
     it survives restarts.
     """
-    schema = landed_schema(spark, landing)
+    schema = landed_schema(spark, landing, f"{checkpoint.rstrip('/')}.landed")
     firsts = _stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger) \
         .dropDuplicates(["order_id"])
     settings = _state_settings(spark, state_store, state_partitions)
@@ -190,7 +190,7 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, table: str, checkpo
     ``finished_table``, hours that can no longer change are also appended
     there, each exactly once.
     """
-    schema = landed_schema(spark, landing)
+    schema = landed_schema(spark, landing, f"{checkpoint.rstrip('/')}.landed")
     orders = (_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
               .filter(F.col("order_timestamp").isNotNull())
               .withColumn("event_time", epoch_seconds_to_timestamp("order_timestamp"))
@@ -268,7 +268,7 @@ def stream_daily_book_units(spark: SparkSession, landing: str, table: str, check
                             state_store: str | None = ROCKSDB_PROVIDER,
                             state_partitions: int | None = None) -> DataFrame:
     """Running units and lines per (order day, book) over first deliveries of orders."""
-    schema = landed_schema(spark, landing)
+    schema = landed_schema(spark, landing, f"{checkpoint.rstrip('/')}.landed")
     firsts = _stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger) \
         .dropDuplicates(["order_id"])
     lines = (firsts.filter(F.col("order_timestamp").isNotNull())
@@ -319,7 +319,7 @@ def stream_customer_upsert(spark: SparkSession, landing: str, table: str, checkp
 def stream_conform(spark: SparkSession, landing: str, rules: Sequence[ColumnRule], table: str,
                    checkpoint: str, as_of=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Conform rows by column rules as their files land, appending to a table."""
-    schema = landed_schema(spark, landing)
+    schema = landed_schema(spark, landing, f"{checkpoint.rstrip('/')}.landed")
     stream = _stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
     stamp = F.current_timestamp() if as_of is None else timestamp_literal(as_of)
     conformed = conform(stream, rules).withColumn(STAMP_COLUMN, stamp)

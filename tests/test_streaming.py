@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from strata.streaming import jobs as streams
-from strata.streaming.ingest import FeedDefinition, ingest, ingest_all
+from strata.streaming.ingest import FeedDefinition, ingest, ingest_all, landed_schema
 
 ORDER_DDL = ("order_id bigint, order_timestamp bigint, customer_id bigint, quantity bigint, total bigint, "
              "books array<struct<book_id:string,quantity:bigint,subtotal:bigint>>")
@@ -58,6 +58,30 @@ def test_ingest_waves_new_column_rerun_and_refresh(spark, scratch, db):
     assert ingest(spark, feed, "2026-01-05T00:00:00Z").count() == 5
 
 
+def test_schema_comes_from_new_files_only(spark, scratch):
+    landing, memory = Landing(spark, f"{scratch}/towns"), f"{scratch}/towns.landed"
+    assert landed_schema(spark, landing.folder, memory) is None
+    landing.land([("Lima", 1)], "name string, size int")
+    first = landed_schema(spark, landing.folder, memory)
+    # The first file becomes unreadable, so opening it again would fail.
+    [old] = [os.path.join(landing.folder, f) for f in os.listdir(landing.folder) if f.endswith(".parquet")]
+    readable = f"{scratch}/readable"
+    os.replace(old, readable)
+    with open(old, "wb") as f:
+        f.write(b"not Parquet, made up for this test")
+    os.utime(old, (landing.base, landing.base))
+    assert landed_schema(spark, landing.folder, memory) == first
+    landing.land([("Cusco", "PE")], "name string, country string")
+    assert landed_schema(spark, landing.folder, memory).simpleString() == "struct<name:string,size:int,country:string>"
+    # A file that arrives with an earlier time is noticed: all are opened.
+    landing.base -= 1000
+    landing.land([("Ica", 2.5)], "name string, height double")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        landed_schema(spark, landing.folder, memory)
+    os.replace(readable, old)
+    assert "height" in landed_schema(spark, landing.folder, memory).fieldNames()
+
+
 def test_ingest_rejects_type_change(spark, scratch, db):
     landing = Landing(spark, f"{scratch}/cur")
     feed = FeedDefinition("raw_currency", f"{scratch}/cur", f"{scratch}/cp", db)
