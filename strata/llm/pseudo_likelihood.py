@@ -134,7 +134,7 @@ def vocabulary(documents: DataFrame) -> Vocabulary:
         for batch in batches:
             for text in batch["text"]:
                 found.update((text or "").lower().split())
-                if len(found) > 500_000:
+                if len(found) > 250_000:
                     yield frame(found)
                     found = Counter()
         if found:
@@ -167,6 +167,8 @@ def tokenise(documents: DataFrame, known: Vocabulary) -> DataFrame:
         for texts in batches:
             tokens, within = [], []
             for text in texts:
+                if len(seen) > 150_000:  # bounds memory; forgotten words are worked out again
+                    seen, share = dict(known.own), dict.fromkeys(known.own, 0.0)
                 words = (text or "").lower().split()
                 for word in words:
                     if word not in seen:
@@ -175,8 +177,6 @@ def tokenise(documents: DataFrame, known: Vocabulary) -> DataFrame:
                 tokens.append(bytes(map(seen.__getitem__, words)))
                 within.append(math.fsum(map(share.__getitem__, words)))
             yield pd.DataFrame({"tokens": tokens, "within": within})
-            if len(seen) > 500_000:
-                seen, share = dict(known.own), dict.fromkeys(known.own, 0.0)
 
     return documents.select("doc_id", F.pandas_udf(classes, "tokens binary, within double")("text").alias("of")).select("doc_id", "of.*")
 
