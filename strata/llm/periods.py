@@ -180,7 +180,8 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
                 if held >= CHUNK_WORDS:
                     yield _searched(batch.schema.field(0), ids, texts)
                     ids, texts, held = [], [], 0
-            yield _searched(batch.schema.field(0), ids, texts)
+            if texts:
+                yield _searched(batch.schema.field(0), ids, texts)
 
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
     return rows.mapInArrow(searched, schema)

@@ -130,3 +130,9 @@ def test_periodic_runs(spark, texts):
         assert (row["best"] and tuple(row["best"])) == best
     assert periods.periodic_runs(docs.limit(0)).count() == 0
     assert periods.periodic_runs(docs.select(F.lit("x").alias("doc_id"), "text").limit(1)).first()["doc_id"] == "x"
+
+
+def test_a_portion_of_texts_may_end_with_the_batch(spark):
+    text = " ".join(map(str, range(periods.CHUNK_WORDS)))
+    found = periods.periodic_runs(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, r.runs, r.collapsed == text) for r in found] == [(1, [], True)]
