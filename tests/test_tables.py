@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata.operators.tables import (
+    add_changes,
     create_keyed_table,
     insert_overwrite,
     key_bucket,
@@ -12,6 +13,7 @@ from strata.operators.tables import (
     replace_table,
     rewrite_in_place,
     save_table,
+    settle_changes,
     table_buckets,
     upsert,
 )
@@ -129,3 +131,25 @@ def test_applying_a_file_again_changes_nothing(spark, db):
     a, b = [(1, 7, "file-a", 1)], [(1, 7, "file-b", 2)]
     _, second, third = run("o", "order_id bigint, landed_at int, landing_file string, v int", "order_id", order_replaces, order_order(), [a, b, a])
     assert second == third == [(1, 7, "file-b", 2)]
+
+
+def test_small_batches_leave_the_buckets_alone(spark, db):
+    name, order = f"{db}.c", [F.col("at").desc_nulls_last()]
+    create_keyed_table(spark, name, spark.createDataFrame([], "k bigint, at int, v string").schema, buckets=3)
+
+    def add(number, rows):
+        add_changes(spark, name, spark.createDataFrame(rows, "k bigint, at int, v string"), number, ["k"], order)
+        return {f for f in spark.table(name).inputFiles() if "_part=-" not in f}
+
+    buckets = add(0, [(k, 1, "a") for k in range(50)] + [(None, None, "a")])
+    assert len(buckets) == 3
+    for _ in range(2):
+        assert add(1, [(k, k % 3, "b") for k in range(20)] + [(None, 4, "b"), (50, None, "b")]) == buckets
+    assert spark.table(name).count() == 51 + 22
+    want = {k: (2, "b") if k % 3 == 2 and k < 20 else (1, "b") if k % 3 == 1 and k < 20 else (1, "a") for k in range(50)} | {None: (4, "b"), 50: (None, "b")}
+    for number in (None, 0):
+        if number is not None:
+            add(number, [(3, 1, "a"), (4, 0, "c")])
+        settle_changes(spark, name, ["k"], order)
+        assert {r.k: (r.at, r.v) for r in read_keyed_table(spark, name).collect()} == want
+        assert spark.table(name).count() == 52 and spark.table(name).where("_part < 0").count() == 0
