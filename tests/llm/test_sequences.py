@@ -70,6 +70,15 @@ def test_equal_fingerprints_dont_mix_counts(spark, texts, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs, least=5, bits=15).collect())) == plain_collocations(rows, 2000, 4, 5, 80)
 
 
+def test_passes_leave_no_shuffle_files(spark, texts):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: {name for name in (file.getName() for file in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(blocks.getAllFiles()))
+                    if name.startswith("shuffle_")}
+    before = held()
+    phrases.collocations(frame(spark, texts), least=5, bits=15)
+    assert held() <= before
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
