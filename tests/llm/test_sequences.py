@@ -79,6 +79,14 @@ def test_passes_leave_no_shuffle_files(spark, texts):
     assert held() <= before
 
 
+def test_all_parts_of_a_language_are_ranked_together(spark):
+    """Phrases of one language, more than are asked for, with scores that only all of them put in order."""
+    rows = [(i, f"a{i} b{i}\n" * (5 + i % 7) + f"a{i}\n" * (i % 11), "en") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = phrases.collocations(docs, 40, least=5, bits=15)
+    assert sorted(map(tuple, got.collect())) == plain_collocations([r[1:] for r in rows], 40, 4, 5, 80)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
