@@ -164,7 +164,8 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.joins, self.table = vocabulary.joins, PairTable(vocabulary.joins)
-        self.singles = np.array([vocabulary.singles.get(byte, 0) for byte in range(256)], "i8")
+        singles = vocabulary.singles
+        self.singles = np.array([singles.get(byte, 0) for byte in range(256)], "i8")
         # No word holds the text of a special token, as texts are cut there first.
         self.special = {text: np.array([i], "i4").tobytes() for text, i in vocabulary.special.items()}
         marks = "|".join(regex.escape(text) for text in sorted(self.special, key=len, reverse=True))

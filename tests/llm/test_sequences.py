@@ -106,6 +106,20 @@ def test_tokenizer_ids(spark, texts, tokenizer):
     assert merge_tree.encode(docs.limit(0), vocabulary).count() == 0
 
 
+def test_an_encoder_goes_through_the_vocabulary_once(tokenizer):
+    class Pieces(dict):
+        reads = 0
+
+        def items(self):
+            self.reads += 1
+            return super().items()
+
+    vocabulary = merge_tree.read_vocabulary(tokenizer)
+    pieces = Pieces(vocabulary.pieces)
+    merge_tree.Encoder(merge_tree.Vocabulary(pieces, vocabulary.joins, vocabulary.special))
+    assert pieces.reads == 1
+
+
 def plain_runs(words):
     found = {}
     for period in range(1, len(words) // 4 + 1):
