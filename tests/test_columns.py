@@ -88,5 +88,6 @@ def test_country_pick_sql_function_matches_dataframe_tag(spark):
     df.createOrReplaceTempView("pick_ids")
     by_sql = {r.customer_id: r.c for r in spark.sql(
         f"SELECT customer_id, {name}(CAST(customer_id AS STRING)) AS c FROM pick_ids").collect()}
+    spark.catalog.dropTempView("pick_ids")
     by_df = {r.customer_id: r.iso_code for r in tag_iso_code(df).collect()}
     assert by_sql == by_df
