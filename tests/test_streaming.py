@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import shutil
 import time
 from collections import defaultdict
 
 import pytest
 
+from strata.streaming import ingest as streaming_ingest
 from strata.streaming import jobs as streams
 from strata.streaming.ingest import FeedDefinition, ingest, ingest_all, landed_schema
 
@@ -82,6 +84,24 @@ def test_schema_comes_from_new_files_only(spark, scratch):
     assert "height" in landed_schema(spark, landing.folder, memory).fieldNames()
 
 
+def test_a_batch_of_many_files_is_looked_up_in_few_tasks(spark, scratch, db, monkeypatch):
+    os.makedirs(f"{scratch}/many")
+    spark.range(1).selectExpr("'Peru' country").coalesce(1).write.parquet(f"{scratch}/one")
+    [part] = [p for p in os.listdir(f"{scratch}/one") if p.startswith("part-")]
+    files = 8 * spark.sparkContext.defaultParallelism + 40
+    for i in range(files):
+        shutil.copy(f"{scratch}/one/{part}", f"{scratch}/many/{i}.parquet")
+    queries = []
+    monkeypatch.setattr(streaming_ingest, "start_ingest", lambda *a, start=streaming_ingest.start_ingest: queries.append(start(*a)) or queries[-1])
+    feed = FeedDefinition("raw_many", f"{scratch}/many", f"{scratch}/cp", db)
+    assert ingest(spark, feed, "2026-01-01T00:00:00Z").count() == files
+    assert ingest(spark, feed, "2026-01-02T00:00:00Z").count() == files
+    tracker = spark.sparkContext.statusTracker()
+    for query in queries:
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(job).stageIds]
+        assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_ingest_rejects_type_change(spark, scratch, db):
     landing = Landing(spark, f"{scratch}/cur")
     feed = FeedDefinition("raw_currency", f"{scratch}/cur", f"{scratch}/cp", db)
