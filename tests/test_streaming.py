@@ -231,3 +231,17 @@ def test_orders_wait_for_their_customer(spark, scratch, db, customers_first):
             spark, f"{scratch}/orders", f"{scratch}/customers", f"{db}.released", f"{scratch}/cp", parts=2, state_partitions=2)
     got = sorted((r.order_id, r.quantity, r.total, r.books and len(r.books)) for r in out.collect())
     assert got == [(1, 1, 5, 1), (1, 2, 12, 1), (2, None, None, None)]
+
+
+def test_state_is_stored_as_changes_and_older_snapshots_stay_readable(spark, scratch, db, monkeypatch):
+    landing = Landing(spark, f"{scratch}/orders")
+    args = (spark, landing.folder, f"{db}.firsts", f"{scratch}/cp")
+    landing.land([(1, 0, 1, 1, 5, []), (2, 0, 1, 1, 5, [])], ORDER_DDL)
+    with monkeypatch.context() as earlier:
+        earlier.setattr(streams, "ROCKSDB_SETTINGS", {})
+        streams.stream_orders_first_arrival(*args, state_partitions=2)
+    landing.land([(2, 0, 1, 1, 7, []), (3, 0, 1, 1, 7, [])], ORDER_DDL)
+    rows = streams.stream_orders_first_arrival(*args, state_partitions=2).collect()
+    assert sorted((r.order_id, r.total) for r in rows) == [(1, 5), (2, 5), (3, 7)]
+    stored = [f for _, _, files in os.walk(f"{scratch}/cp/state") for f in files]
+    assert "2.changelog" in stored
