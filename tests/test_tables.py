@@ -141,8 +141,12 @@ def test_small_batches_leave_the_buckets_alone(spark, db):
         add_changes(spark, name, spark.createDataFrame(rows, "k bigint, at int, v string"), number, ["k"], order)
         return {f for f in spark.table(name).inputFiles() if "_part=-" not in f}
 
+    def noted():
+        """Rows in added batches and in buckets, which are kept so that no batch counts the table again."""
+        return spark.sql(f"SHOW TBLPROPERTIES {name} ('strata.rows')").first()["value"]
+
     buckets = add(0, [(k, 1, "a") for k in range(50)] + [(None, None, "a")])
-    assert len(buckets) == 3
+    assert len(buckets) == 3 and noted() == "0,51"
     for _ in range(2):
         assert add(1, [(k, k % 3, "b") for k in range(20)] + [(None, 4, "b"), (50, None, "b")]) == buckets
     assert spark.table(name).count() == 51 + 22
@@ -152,4 +156,4 @@ def test_small_batches_leave_the_buckets_alone(spark, db):
             add(number, [(3, 1, "a"), (4, 0, "c")])
         settle_changes(spark, name, ["k"], order)
         assert {r.k: (r.at, r.v) for r in read_keyed_table(spark, name).collect()} == want
-        assert spark.table(name).count() == 52 and spark.table(name).where("_part < 0").count() == 0
+        assert spark.table(name).count() == 52 and spark.table(name).where("_part < 0").count() == 0 and noted() == "0,52"
