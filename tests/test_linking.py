@@ -83,6 +83,22 @@ def test_split_by_match_keeps_every_row_once(spark, how):
         split_by_match(left, "l", (right, "r", "inner", "l.id = r.id"))
 
 
+def test_orders_stay_where_they_are_when_few_buyers_are_unknown(spark):
+    """Even without automatic broadcasting the order rows are not shuffled to find their buyers."""
+    delivered = spark.createDataFrame([(1, 7, "a"), (1, 7, "a"), (2, 8, "b"), (3, None, "c")], "order_id int, customer_id int, books string")
+    records = spark.createDataFrame([(7,), (7,), (9,)], "customer_id int")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        kept, others = split_by_match(delivered, "o", (records, "c", "left_semi", "o.customer_id = c.customer_id"))
+        for rows, ids in ((reports.orders_with_known_customer(delivered, records), [1, 1]), (kept, [1, 1]), (others, [2, 3])):
+            assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.order_id for r in rows.collect()) == ids
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_known_books(spark):
     rows = [(1, ["B1"]), (1, ["B1", "B9"]), (2, []), (3, None), (4, [None]), (5, ["b1"]), (6, ["B2", "B1"]), (6, ["B2", "B1"])]
     delivered = spark.createDataFrame(
