@@ -170,3 +170,16 @@ def test_drawn_code_only_without_a_known_country(spark):
             (3, profile("india"), None), (4, "{", day(1)), (4, None, None)]
     records = spark.createDataFrame(rows, "customer_id bigint, profile string, updated timestamp")
     assert {tuple(r) for r in customers.profile_country_codes(records).collect()} == {(1, "IT"), (2, "BR"), (3, "IN"), (4, None)}
+
+
+def test_many_unknown_buyers_and_books_give_the_same_orders(spark, monkeypatch):
+    """Past the limits for unknown ids the orders are joined instead."""
+    monkeypatch.setattr("strata.operators.enrich.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("strata.plans.reports.BROADCAST_KEYS", 0)
+    monkeypatch.setattr(orders, "LISTED_BOOKS", 0)
+    test_split_by_match_keeps_every_row_once(spark, "LEFT_SEMI")
+    test_split_by_match_keeps_every_row_once(spark, "left_anti")
+    test_known_books(spark)
+    delivered = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (3, None)], "order_id int, customer_id int")
+    records = spark.createDataFrame([(7,), (7,), (9,)], "customer_id int")
+    assert [r.order_id for r in reports.orders_with_known_customer(delivered, records).collect()] == [1, 1]
